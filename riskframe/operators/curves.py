@@ -96,7 +96,8 @@ def step_lookup(
     """
     c = curve.select(*by, F.col(curve_x).alias("_x"), *values)
     p = points.select(*by, F.col(point).alias("_p")).distinct()
-    joined = p.join(c, on=by, how="left").where(F.col("_x").isNull() | (F.col("_x") <= F.col("_p")))
+    paired = p.join(c, on=by, how="left") if by else p.crossJoin(c)
+    joined = paired.where(F.col("_x").isNull() | (F.col("_x") <= F.col("_p")))
     picked = joined.groupBy(*by, "_p").agg(
         *[F.max_by(F.col(v), F.col("_x")).alias(v) for v in values]
     )
