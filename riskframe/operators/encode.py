@@ -416,3 +416,40 @@ __all__ = [
     "woe_apply",
     "woe_table",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Level guard
+
+
+def level_guard(df: DataFrame, columns: list[str], fold: str, threshold: int = 400) -> DataFrame:
+    """Per text column and fold: levels in the whole table, dropped flag, levels seen only in that fold.
+
+    One scan emits distinct (column, level, fold) triples; a level counts as
+    unseen for a fold when no other fold holds it.  NULL is not a level.
+    """
+    triples = (
+        df.select(
+            F.col(fold).alias("fold"),
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level")) for c in columns])).alias("p"),
+        )
+        .select("p.column", "p.level", "fold")
+        .where(F.col("level").isNotNull())
+        .distinct()
+    )
+    per_level = triples.groupBy("column", "level").agg(
+        F.count(F.lit(1)).alias("_nf"), F.min("fold").alias("_only")
+    )
+    n_levels = per_level.groupBy("column").agg(F.count(F.lit(1)).alias("n_levels"))
+    unseen = per_level.where(F.col("_nf") == 1).groupBy("column", F.col("_only").alias("fold")).agg(
+        F.count(F.lit(1)).alias("n_unseen")
+    )
+    folds = df.select(F.col(fold).alias("fold")).distinct()
+    grid = n_levels.crossJoin(F.broadcast(folds))
+    return grid.join(unseen, on=["column", "fold"], how="left").select(
+        "column",
+        F.col("fold").cast("int").alias("fold"),
+        "n_levels",
+        (F.col("n_levels") > threshold).alias("dropped"),
+        F.coalesce("n_unseen", F.lit(0)).cast("long").alias("n_unseen"),
+    )

@@ -87,11 +87,13 @@ def seeded_rank(
     seed: int | str,
     key: str = "row_id",
     buckets: int | None = None,
+    tie: list[str] | None = None,
 ) -> DataFrame:
     """Add ``_rank`` (0-based position in seeded order) and ``_n`` (group size).
 
-    The order is by ``seeded_uniform(seed, key)``, ties by ``key``; it depends
-    only on the seed and the key values, never on partitioning.
+    The order is by ``seeded_uniform(seed, key)``, ties by ``key`` and then by
+    the ``tie`` columns (ascending, NULL first); it depends only on the seed
+    and the row values, never on partitioning.
     """
     nb = _buckets(df, buckets) * 4
     ranked = df.withColumn("_u", seeded_uniform(seed, key))
@@ -108,7 +110,7 @@ def seeded_rank(
     cond = [F.col(c).eqNullSafe(F.col(f"_k_{i}")) for i, c in enumerate(by)]
     cond.append(F.col("_bucket") == F.col("_kb"))
     joined = ranked.join(offsets, on=cond, how="inner")
-    inner = Window.partitionBy(*by, "_bucket").orderBy("_u", key)
+    inner = Window.partitionBy(*by, "_bucket").orderBy("_u", key, *[F.col(c).asc_nulls_first() for c in (tie or [])])
     return joined.select(
         *df.columns,
         (F.row_number().over(inner) - 1 + F.col("_off")).cast("long").alias("_rank"),

@@ -256,3 +256,113 @@ def woe_apply_job(spark: SparkSession, folder: str) -> DataFrame:
     labelled = credit_label_table(spark, folder).cache()
     bins = chimerge_bins(labelled, NUMERIC_APPLICANT_FEATURES, label="y")
     return woe_apply(labelled, bins)
+
+
+# ---------------------------------------------------------------------------
+# Scores of a single-feature ranking of applicants
+#
+# Income alone is the simplest bad-payer score (lower income, more overdue
+# months); its AUC, ROC curve and error rate per gender are the yardstick the
+# model comparisons have to beat.
+
+INCOME_CUT_QUANTILE = 0.2
+
+
+def income_scores(spark: SparkSession, folder: str) -> DataFrame:
+    labelled = credit_label_table(spark, folder)
+    return labelled.select(
+        F.col("CODE_GENDER").alias("group"), "y", (-F.col("AMT_INCOME_TOTAL")).alias("score"), "AMT_INCOME_TOTAL"
+    )
+
+
+def auc_job(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC of negative income as a bad-payer score, per gender."""
+    from riskframe.operators.metrics import auc
+
+    return auc(income_scores(spark, folder), ["group"], "y", "score")
+
+
+def roc_curve_job(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC points of negative income as a bad-payer score, per gender."""
+    from riskframe.operators.metrics import roc_curve
+
+    return roc_curve(income_scores(spark, folder), ["group"], "y", "score")
+
+
+def classification_error_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Error rate per gender of calling the lowest-income fifth of applicants bad payers."""
+    from riskframe.operators.metrics import classification_error
+
+    scores = income_scores(spark, folder)
+    cut = scores.agg(F.percentile("AMT_INCOME_TOTAL", F.lit(INCOME_CUT_QUANTILE)).alias("cut"))
+    pred = scores.crossJoin(F.broadcast(cut)).withColumn(
+        "prediction", (F.col("AMT_INCOME_TOTAL") < F.col("cut")).cast("int")
+    )
+    return classification_error(pred, ["group"], "y", "prediction")
+
+
+_LABELLED = f"({CREDIT_LABEL_TABLE_SQL})"
+AUC_SQL = f"""
+WITH t AS (SELECT CODE_GENDER AS "group", y, -AMT_INCOME_TOTAL AS score FROM {_LABELLED} l),
+p AS (SELECT a."group", count(*) FILTER (WHERE a.score > b.score) + 0.5 * count(*) FILTER (WHERE a.score = b.score) AS num
+      FROM t a JOIN t b ON a."group" = b."group" WHERE a.y = 1 AND b.y = 0 GROUP BY a."group"),
+n AS (SELECT "group", count(*) FILTER (WHERE y = 1) AS n_pos, count(*) FILTER (WHERE y = 0) AS n_neg FROM t GROUP BY "group")
+SELECT n."group", n_pos, n_neg, CASE WHEN n_pos > 0 AND n_neg > 0 THEN coalesce(num, 0) / (n_pos * n_neg) END AS auc
+FROM n LEFT JOIN p ON n."group" = p."group"
+"""
+
+ROC_CURVE_SQL = f"""
+WITH t AS (SELECT CODE_GENDER AS "group", y, -AMT_INCOME_TOTAL AS score FROM {_LABELLED} l),
+tot AS (SELECT "group", count(*) FILTER (WHERE y = 1) AS P, count(*) FILTER (WHERE y = 0) AS N FROM t GROUP BY "group"),
+s AS (SELECT DISTINCT "group", score FROM t)
+SELECT "group", CAST('inf' AS DOUBLE) AS threshold, CASE WHEN N > 0 THEN 0.0 END AS fpr, CASE WHEN P > 0 THEN 0.0 END AS tpr FROM tot
+UNION ALL
+SELECT s."group", s.score,
+  CASE WHEN N > 0 THEN (SELECT count(*) FROM t WHERE t."group" = s."group" AND t.y = 0 AND t.score >= s.score) / N END,
+  CASE WHEN P > 0 THEN (SELECT count(*) FROM t WHERE t."group" = s."group" AND t.y = 1 AND t.score >= s.score) / P END
+FROM s JOIN tot ON s."group" = tot."group"
+"""
+
+CLASSIFICATION_ERROR_SQL = f"""
+WITH t AS (SELECT CODE_GENDER AS "group", y, AMT_INCOME_TOTAL FROM {_LABELLED} l),
+c AS (SELECT quantile_cont(AMT_INCOME_TOTAL, {INCOME_CUT_QUANTILE}) AS cut FROM t)
+SELECT "group", count(*) AS n, sum(CASE WHEN y <> CAST(AMT_INCOME_TOTAL < cut AS INTEGER) THEN 1 ELSE 0 END) AS errors,
+       sum(CASE WHEN y <> CAST(AMT_INCOME_TOTAL < cut AS INTEGER) THEN 1 ELSE 0 END) / count(*) AS ce
+FROM t, c GROUP BY "group"
+"""
+
+# ---------------------------------------------------------------------------
+# Oversampling the bad payers
+
+OVERSAMPLE_RATIO = 2.5
+OVERSAMPLE_SEED = 3107
+OVERSAMPLE_TIE = ["AMT_INCOME_TOTAL", "DAYS_BIRTH", "DAYS_EMPLOYED", "CNT_CHILDREN"]
+
+
+def oversample_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled table with bad payers copied to 2.5 times their count."""
+    from riskframe.operators.balance import oversample
+
+    labelled = credit_label_table(spark, folder)
+    return oversample(labelled, "y", OVERSAMPLE_RATIO, OVERSAMPLE_SEED, "ID", tie=OVERSAMPLE_TIE)
+
+
+def _oversample_sql() -> str:
+    from riskframe.functions.random import seeded_uniform_sql
+
+    u = seeded_uniform_sql(OVERSAMPLE_SEED, "ID")
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in OVERSAMPLE_TIE)
+    cols = ", ".join([*LABEL_COLUMNS, "opentime", "y"])
+    return f"""
+WITH t AS {_LABELLED},
+m AS (SELECT CASE WHEN count(*) FILTER (WHERE y = 1) <= count(*) FILTER (WHERE y = 0) THEN 1 ELSE 0 END AS minority,
+             least(count(*) FILTER (WHERE y = 1), count(*) FILTER (WHERE y = 0)) AS n_min FROM t),
+r AS (SELECT t.*, row_number() OVER (ORDER BY {u}, ID, {order}) - 1 AS rk FROM t, m WHERE t.y = m.minority),
+k AS (SELECT floor({OVERSAMPLE_RATIO}) AS whole, round_even({OVERSAMPLE_RATIO} * n_min, 0) - floor({OVERSAMPLE_RATIO}) * n_min AS extra FROM m)
+SELECT {cols} FROM t, m WHERE t.y <> m.minority
+UNION ALL
+SELECT {cols} FROM r, k, range(CAST(k.whole + CASE WHEN r.rk < k.extra THEN 1 ELSE 0 END AS BIGINT)) g
+"""
+
+
+OVERSAMPLE_SQL = _oversample_sql()

@@ -383,3 +383,50 @@ def integrated_brier_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     curves = up.select("group", "row_id", "t", "surv")
     return integrated_brier(rows, curves, ["group"])
+
+
+# ---------------------------------------------------------------------------
+# Search space, collection scan and level guard
+
+GRID_RESOLUTION = 5
+
+
+def search_grid_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every learner's tuning grid at resolution 5."""
+    from riskframe.operators.tuning import search_grid
+
+    return search_grid(read_table(spark, folder, "param_ranges"), GRID_RESOLUTION)
+
+
+def collection_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the stacked collection into one folder per dataset, without features empty in that dataset."""
+    from riskframe.sources.collection import scan_collection, split_collection
+
+    out = new_job_dir(spark, "collection")
+    split_collection(read_table(spark, folder, "cohort_rows"), out)
+    return scan_collection(spark, out, read_table(spark, folder, "cohort_rows").columns)
+
+
+LEVEL_THRESHOLD = 400
+
+
+def level_guard_job(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Levels per text column of the ICU table, whether it is dropped, and per fold the levels unseen elsewhere."""
+    from riskframe.operators.encode import level_guard
+
+    icu = read_table(spark, folder, "icu_stays").withColumn("dataset", F.lit("d7"))
+    folds = kfold_assign(icu, ["dataset"], k, FOLD_SEED)
+    return level_guard(folds, ["V2", "V7", "V10"], "fold", LEVEL_THRESHOLD)
+
+
+LEVEL_GUARD_SQL = f"""
+WITH f AS (SELECT *, CAST((row_number() OVER (ORDER BY {_U_FOLD}, row_id) - 1) % 3 + 1 AS INTEGER) AS fold FROM icu_stays),
+l AS (SELECT 'V2' AS "column", V2 AS level, fold FROM f UNION ALL SELECT 'V7', V7, fold FROM f
+      UNION ALL SELECT 'V10', V10, fold FROM f),
+lv AS (SELECT "column", level, count(DISTINCT fold) AS nf, min(fold) AS f1 FROM l WHERE level IS NOT NULL GROUP BY ALL),
+nl AS (SELECT "column", count(*) AS n_levels FROM lv GROUP BY ALL),
+folds AS (SELECT DISTINCT fold FROM f)
+SELECT nl."column", folds.fold, nl.n_levels, nl.n_levels > {LEVEL_THRESHOLD} AS dropped,
+  (SELECT count(*) FROM lv WHERE lv."column" = nl."column" AND lv.nf = 1 AND lv.f1 = folds.fold) AS n_unseen
+FROM nl, folds
+"""
