@@ -15,19 +15,19 @@ from riskframe.operators.running import seeded_rank
 
 
 def holdout_split(df: DataFrame, by: list[str], ratio: float = 0.8, seed: int = 7, key: str = "row_id",
-                  part: str = "part") -> DataFrame:
+                  part: str = "part", tie: list[str] | None = None) -> DataFrame:
     """Add ``part``: exactly floor(ratio * n) rows per group are 'train', the rest 'test'."""
-    ranked = seeded_rank(df, by, seed, key)
+    ranked = seeded_rank(df, by, seed, key, tie=tie)
     n_train = F.floor(F.col("_n") * F.lit(ratio))
     return ranked.withColumn(part, F.when(F.col("_rank") < n_train, "train").otherwise("test")).drop("_rank", "_n")
 
 
 def kfold_assign(df: DataFrame, by: list[str], k: int = 3, seed: int = 11, key: str = "row_id",
-                 fold: str = "fold") -> DataFrame:
+                 fold: str = "fold", tie: list[str] | None = None) -> DataFrame:
     """Add ``fold`` in 1..k; within a group fold sizes differ by at most one."""
     if k < 2:
         raise ValueError("k must be at least 2")
-    ranked = seeded_rank(df, by, seed, key)
+    ranked = seeded_rank(df, by, seed, key, tie=tie)
     return ranked.withColumn(fold, (F.col("_rank") % k + 1).cast("int")).drop("_rank", "_n")
 
 
