@@ -401,6 +401,20 @@ class _Fitter:
 
     def linear_gradient(self, models) -> dict[str, tuple[np.ndarray, float]]:
         """Per cell: (sum x_j u, sum u)."""
+        if self.p > WIDE_FEATURES:
+            # Wide designs: one (cell, feature) pair per row and feature, summed with map-side combine.
+            rows = self.row_gradient(models)
+            long_form = rows.select(
+                F.col(self.cell_col).alias("cell"), "_u",
+                F.posexplode(F.array(*[F.col(n) for n in self.features])).alias("_j", "_x"),
+            )
+            agg = long_form.groupBy("cell", "_j").agg(F.sum(F.col("_x") * F.col("_u")).alias("g")).collect()
+            su = {r["cell"]: r["su"] for r in rows.groupBy(F.col(self.cell_col).alias("cell")).agg(F.sum("_u").alias("su")).collect()}
+            out: dict[str, tuple[np.ndarray, float]] = {}
+            for r in agg:
+                g, _ = out.setdefault(r["cell"], (np.zeros(self.p), su.get(r["cell"], 0.0) or 0.0))
+                g[r["_j"]] = r["g"] or 0.0
+            return out
         if self.family == "cox":
             return {c: (g, 0.0) for c, g in self.cox_linear_gradient(models).items()}
         rows = self.row_gradient(models)

@@ -2,9 +2,10 @@
 
 A window ``PARTITION BY g ORDER BY x`` runs each group in a single task; when
 one group holds a third of all rows that task becomes the job.  The helpers
-here split every group into buckets along the ordering key, compute bucket
-totals (a small table: groups x buckets), turn those into offsets with a
-window over the small table, and finish with a window per (group, bucket).
+here split every group into buckets along the ordering key (ranges between
+approximate quantiles of the key), compute bucket totals (a small table:
+groups x buckets), turn those into offsets with a window over the small
+table, and finish with a window per (group, bucket).
 Equal keys always share a bucket, so running sums that include ties stay
 exact.
 
@@ -51,13 +52,16 @@ def running_sum(
         return df.select("*", *[F.sum(c).over(w).alias(o) for o, c in sums.items()])
 
     probs = [i / nb for i in range(1, nb)]
-    cuts = df.groupBy(*by).agg(F.percentile_approx(key, probs, 1000).alias("_cuts"))
-    cut_lit = F.col("_cuts")
-    with_bucket = df.join(cuts, on=by, how="left") if by else df.crossJoin(cuts)
-    bucket = F.size(F.filter(cut_lit, lambda c: c < key))
+    # One set of cut points for all groups: a single aggregate with a bounded
+    # buffer, and at most nb - 1 doubles on the driver.  Buckets are ranges of
+    # the key, so running sums stay exact inside every group.
+    cut_values = df.agg(F.percentile_approx(key, probs, 1000).alias("_cuts")).first()[0] or []
+    cut_values = sorted({float(c) for c in cut_values if c is not None})
+    cut_lit = F.array(*[F.lit(c) for c in cut_values]) if cut_values else F.array().cast("array<double>")
+    bucket = F.size(F.filter(cut_lit, lambda c: c < key.cast("double")))
     if descending:
         bucket = F.lit(nb) - bucket
-    with_bucket = with_bucket.withColumn("_bucket", bucket).drop("_cuts")
+    with_bucket = df.withColumn("_bucket", bucket)
 
     totals = with_bucket.groupBy(*by, "_bucket").agg(
         *[F.sum(c).alias(f"_tot_{o}") for o, c in sums.items()]
