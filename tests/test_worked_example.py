@@ -24,11 +24,11 @@ ROWS = [
 @pytest.fixture(scope="module")
 def subjects(spark):
     df = spark.createDataFrame(ROWS, "row_id long, time double, status int, risk double, s3 double")
-    return df.withColumn("g", F.lit("a")).withColumn("horizon", F.lit(3.0))
+    return df.withColumn("grp", F.lit("a")).withColumn("horizon", F.lit(3.0))
 
 
 def test_kaplan_meier(subjects):
-    got = {r["time"]: r for r in km_table(subjects, ["g"]).collect()}
+    got = {r["time"]: r for r in km_table(subjects, ["grp"]).collect()}
     expect = {1: (8, 1, 0, 0.875), 2: (7, 1, 1, 0.75), 3: (5, 1, 0, 0.6), 4: (4, 0, 1, 0.6), 5: (3, 2, 0, 0.2), 8: (1, 1, 0, 0.0)}
     for t, (n_risk, n_event, n_censor, surv) in expect.items():
         r = got[float(t)]
@@ -37,26 +37,26 @@ def test_kaplan_meier(subjects):
 
 
 def test_censoring_curve(subjects):
-    g = {r["time"]: r["g"] for r in censoring_curve(subjects, ["g"]).collect()}
+    g = {r["time"]: r["g"] for r in censoring_curve(subjects, ["grp"]).collect()}
     assert g[2.0] == pytest.approx(0.857143, abs=1e-6)
     assert g[4.0] == pytest.approx(0.642857, abs=1e-6)
 
 
 def test_concordance(subjects):
-    r = concordance(subjects, ["g"], risk="risk").first()
+    r = concordance(subjects, ["grp"], risk="risk").first()
     assert (r["comparable"], r["concordant"], r["tied"]) == (19, 15, 3)
     assert r["cindex"] == pytest.approx(0.868421, abs=1e-6)
 
 
 def test_concordance_negated_risk(subjects):
-    r = concordance(subjects.withColumn("risk", -F.col("risk")), ["g"], risk="risk").first()
+    r = concordance(subjects.withColumn("risk", -F.col("risk")), ["grp"], risk="risk").first()
     assert r["cindex"] == pytest.approx(1 - 0.868421 - 3 / 19, abs=1e-6) or r["concordant"] == 19 - 15 - 3
 
 
 def test_brier_at_horizon(subjects):
-    r = brier_at_horizon(subjects, ["g"], surv="s3").first()
+    r = brier_at_horizon(subjects, ["grp"], surv="s3").first()
     assert r["brier"] == pytest.approx(0.085208, abs=1e-6)
-    left = brier_at_horizon(subjects, ["g"], surv="s3", left_limit=True).first()
+    left = brier_at_horizon(subjects, ["grp"], surv="s3", left_limit=True).first()
     assert left["brier"] == pytest.approx(0.083333, abs=1e-6)
 
 
