@@ -40,3 +40,21 @@ def legal_names(names: list[str]) -> list[str]:
         taken.add(candidate.lower())
         out.append(candidate)
     return out
+
+
+def legalise_columns(df):
+    """Rename every column of ``df`` to its legal, unique name.
+
+    Returns the renamed frame (same rows and values) and a table with one row
+    per column: position (1-based), old_name, new_name.  Only the schema is
+    touched; the rename is a projection with no data movement.
+    """
+    from pyspark.sql import functions as F
+
+    old = df.columns
+    new = legal_names(old)
+    renamed = df.select(*[F.col(f"`{o}`").alias(n) for o, n in zip(old, new)])
+    mapping = df.sparkSession.createDataFrame(
+        [(i + 1, o, n) for i, (o, n) in enumerate(zip(old, new))], "position int, old_name string, new_name string"
+    )
+    return renamed, mapping

@@ -39,8 +39,13 @@ AFT_FAMILIES = ("weibull", "loglogistic", "lognormal")
 # days, so the table is bounded by cells x study length); larger tables stay
 # in Spark and use windows.
 LOCAL_TIME_ROWS = 2_000_000
-# Designs with more features than this sum feature vectors rather than columns.
-WIDE_FEATURES = 24
+# Designs with more features than this sum feature vectors rather than
+# columns (one aggregate column per feature stops paying off beyond it).
+WIDE_FEATURES = 64
+# The Cox gradient brings per-(cell, time) sums of every feature to the
+# driver when they hold at most this many values; beyond it the wide path
+# keeps the risk-set sums in Spark.
+LOCAL_COX_VALUES = 4_000_000
 
 
 def _suffix(a: np.ndarray) -> np.ndarray:
@@ -326,22 +331,31 @@ class _Fitter:
         self.status = status
         self.design = design
         n_times = design.select(cell_col, time).distinct().count()
+        self.n_times = n_times
+        self._predictor_col = None
+        self._cox_extra = None
+        self._time_aggs: dict[tuple, list[Column]] = {}
         self.local = n_times <= LOCAL_TIME_ROWS
 
     def with_f(self, models: dict[str, CellModel]) -> DataFrame:
         """Design rows of the given cells with ``_f`` and ``_sigma`` from their models."""
         staged = with_state(self.design, models, self.cell_col)
-        return staged.select(
-            "*", _predictor(self.features, self.learner).alias("_f"), F.col("_st.sigma").alias("_sigma")
-        ).drop("_st")
+        if self._predictor_col is None:
+            # The expression reads the state from ``_st``, so one built column serves every step.
+            self._predictor_col = _predictor(self.features, self.learner).alias("_f")
+        return staged.select("*", self._predictor_col, F.col("_st.sigma").alias("_sigma")).drop("_st")
 
     # -- Cox pieces -----------------------------------------------------
     def cox_time_table(self, models, extra: dict[str, Column] | None = None) -> DataFrame:
         """Per (cell, time): events and risk-set sums S0 (and extra suffix sums)."""
         rows = self.with_f(models).withColumn("_e", F.exp(F.col("_f")))
-        aggs = [F.sum(F.col(self.status).cast("double")).alias("_d"), F.sum("_e").alias("_a0")]
-        for name, expr in (extra or {}).items():
-            aggs.append(F.sum(expr).alias(name))
+        key = tuple(extra or {})
+        aggs = self._time_aggs.get(key)
+        if aggs is None:
+            aggs = [F.sum(F.col(self.status).cast("double")).alias("_d"), F.sum("_e").alias("_a0")]
+            for name, expr in (extra or {}).items():
+                aggs.append(F.sum(expr).alias(name))
+            self._time_aggs[key] = aggs
         by_time = rows.groupBy(F.col(self.cell_col).alias("cell"), F.col(self.time).alias("time")).agg(*aggs)
         return by_time
 
@@ -365,12 +379,14 @@ class _Fitter:
 
     def cox_linear_gradient(self, models) -> dict[str, np.ndarray]:
         """Per cell: sum_i x_ij * u_i with u = status - exp(f) * H0(time)."""
-        d = F.col(self.status).cast("double")
-        extra = {}
-        for j, name in enumerate(self.features):
-            extra[f"_a1_{j}"] = F.col(name) * F.col("_e")
-            extra[f"_dx_{j}"] = d * F.col(name)
-        t = self.cox_time_table(models, extra)
+        if self._cox_extra is None:
+            d = F.col(self.status).cast("double")
+            extra = {}
+            for j, name in enumerate(self.features):
+                extra[f"_a1_{j}"] = F.col(name) * F.col("_e")
+                extra[f"_dx_{j}"] = d * F.col(name)
+            self._cox_extra = extra
+        t = self.cox_time_table(models, self._cox_extra)
         if self.local:
             return {c: r["U"] for c, r in _risk_set_moments(t.toPandas(), self.p, False).items()}
         w = Window.partitionBy("cell").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
@@ -401,7 +417,8 @@ class _Fitter:
 
     def linear_gradient(self, models) -> dict[str, tuple[np.ndarray, float]]:
         """Per cell: (sum x_j u, sum u)."""
-        if self.p > WIDE_FEATURES:
+        narrow_cox = self.family == "cox" and self.local and self.n_times * (2 * self.p + 2) <= LOCAL_COX_VALUES
+        if self.p > WIDE_FEATURES and not narrow_cox:
             # Wide designs: one (cell, feature) pair per row and feature, summed with map-side combine.
             rows = self.row_gradient(models)
             long_form = rows.select(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+FILE_NAME = "_file_name"
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,8 @@ class Dialect:
     null_value: str = "NA"
     quote: str = '"'
     header: bool = True
+    # Microseconds and the zone offset are written, so timestamps read back exactly.
+    timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 COMMA = Dialect()
@@ -52,6 +55,9 @@ def write_delimited(df: DataFrame, path: str, dialect: Dialect = COMMA, partitio
         .option("quote", dialect.quote)
         .option("escape", dialect.quote)
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", dialect.timestamp_format)
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -66,13 +72,21 @@ class ScanResult:
     rejected: DataFrame
 
 
-def scan_delimited(
-    spark: SparkSession, path: str, schema: T.StructType, dialect: Dialect = COMMA
-) -> ScanResult:
-    """Read delimited text with ``schema`` (no inference).
-
-    With a decimal comma, double columns are read as text and converted.
-    Lines that do not fit the schema land in ``rejected`` with their raw text.
+def parse_delimited(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    dialect: Dialect = COMMA,
+    glob: str | None = None,
+    with_file_name: bool = False,
+) -> DataFrame:
+    """Parse delimited text with ``schema`` (no inference) into typed rows flagged ``_bad``.
+
+    With a decimal comma, double columns are read as text and converted.  A
+    line that does not fit the schema gets ``_bad`` true and its raw text in
+    ``_line``.  The header of every file must name the schema's columns in
+    order, or the scan fails.  ``glob`` keeps only matching file names;
+    ``with_file_name`` adds the source file's name as ``_file_name``.
     """
     decimal_cols = {
         f.name
@@ -84,7 +98,7 @@ def scan_delimited(
         for f in schema.fields
     ]
     read_schema = T.StructType(read_fields + [T.StructField(CORRUPT, T.StringType(), True)])
-    raw = (
+    reader = (
         spark.read.schema(read_schema)
         .option("header", dialect.header)
         .option("sep", dialect.sep)
@@ -94,31 +108,74 @@ def scan_delimited(
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("enforceSchema", False)
-        .csv(path)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", dialect.timestamp_format)
     )
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    raw = reader.csv(path)
+    texts = sorted(decimal_cols)
     converted = raw.select(
         *[
-            (
-                F.expr(f"try_cast(translate(`{f.name}`, '{dialect.decimal}', '.') AS DOUBLE)").alias(
-                    f.name
-                )
-                if f.name in decimal_cols
-                else F.col(f.name)
-            )
+            F.expr(f"try_cast(translate(`{f.name}`, '{dialect.decimal}', '.') AS DOUBLE)").alias(f.name)
+            if f.name in decimal_cols
+            else F.col(f.name)
             for f in schema.fields
         ],
+        *([F.col("_metadata.file_name").alias(FILE_NAME)] if with_file_name else []),
         F.col(CORRUPT),
-        *[F.col(name).alias(f"_text_{i}") for i, name in enumerate(sorted(decimal_cols))],
+        *[F.col(name).alias(f"_text_{i}") for i, name in enumerate(texts)],
     )
     # A decimal field whose text does not convert is a malformed line as well.
     bad = F.col(CORRUPT).isNotNull()
-    for i, name in enumerate(sorted(decimal_cols)):
+    for i, name in enumerate(texts):
         bad = bad | (F.col(f"_text_{i}").isNotNull() & F.col(name).isNull())
-    text_cols = [f"_text_{i}" for i in range(len(decimal_cols))]
-    rows = converted.where(~bad).drop(CORRUPT, *text_cols)
-    rejected = converted.where(bad).select(
-        F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*[F.col(f.name) for f in schema.fields]))).alias(
-            "line"
-        )
+    line = F.when(bad, F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*[F.col(f"_text_{i}") for i in range(len(texts))]))))
+    return converted.select(
+        *[f.name for f in schema.fields], *([FILE_NAME] if with_file_name else []),
+        bad.alias("_bad"), line.alias("_line"),
+    )
+
+
+def import_delimited(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    out: str,
+    dialect: Dialect = COMMA,
+    glob: str | None = None,
+    with_file_name: bool = False,
+) -> ScanResult:
+    """Parse delimited text once into Parquet below ``out``, good and bad lines apart.
+
+    One pass over the text writes ``out`` partitioned by ``_bad``; the typed
+    rows and the set-aside lines are then Parquet scans of their partitions,
+    so later counts and filters never re-parse the text.
+    """
+    parsed = parse_delimited(spark, path, schema, dialect, glob, with_file_name)
+    parsed.write.mode("errorifexists").partitionBy("_bad").parquet(out)
+    landed = spark.read.parquet(out)
+    # Partition values come back as text: "true" holds the bad lines.
+    is_bad = F.col("_bad").cast("string") == F.lit("true")
+    keep = [f.name for f in schema.fields] + ([FILE_NAME] if with_file_name else [])
+    rows = landed.where(~is_bad).select(*[F.col(c).cast(schema[c].dataType) if c in schema.names else F.col(c) for c in keep])
+    rejected = landed.where(is_bad).select(
+        *([FILE_NAME] if with_file_name else []), F.col("_line").alias("line")
     )
     return ScanResult(rows=rows, rejected=rejected)
+
+
+def import_named_files(
+    spark: SparkSession, folder: str, schema: T.StructType, name_col: str, out: str,
+    dialect: Dialect = COMMA, extension: str = "csv",
+) -> ScanResult:
+    """Import every ``*.<extension>`` file of ``folder``; ``name_col`` is the file name without its last extension.
+
+    Files of other kinds in the folder are ignored.  A file whose header does
+    not name the schema's columns fails the import.
+    """
+    res = import_delimited(spark, folder, schema, out, dialect, glob=f"*.{extension}", with_file_name=True)
+    stem = F.regexp_replace(F.col(FILE_NAME), r"\.[^.]*$", "")
+    rows = res.rows.select(stem.alias(name_col), *[f.name for f in schema.fields])
+    return ScanResult(rows=rows, rejected=res.rejected)
