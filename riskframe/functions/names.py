@@ -49,11 +49,10 @@ def legalise_columns(df):
     per column: position (1-based), old_name, new_name.  Only the schema is
     touched; the rename is a projection with no data movement.
     """
-    from pyspark.sql import functions as F
-
     old = df.columns
     new = legal_names(old)
-    renamed = df.select(*[F.col(f"`{o}`").alias(n) for o, n in zip(old, new)])
+    # Positional renaming: input names may repeat, so they cannot be referred to by name.
+    renamed = df.toDF(*new)
     mapping = df.sparkSession.createDataFrame(
         [(i + 1, o, n) for i, (o, n) in enumerate(zip(old, new))], "position int, old_name string, new_name string"
     )
