@@ -366,3 +366,12 @@ SELECT {cols} FROM r, k, range(CAST(k.whole + CASE WHEN r.rk < k.extra THEN 1 EL
 
 
 OVERSAMPLE_SQL = _oversample_sql()
+
+
+def impute_polyreg_job(spark: SparkSession, folder: str, seed: int = 20210314) -> DataFrame:
+    """Fill missing occupation by seeded draws from a multinomial model of the other application columns."""
+    from riskframe.operators.impute import impute_multinomial
+
+    apps = read_table(spark, folder, "applications")
+    filled = impute_multinomial(apps, "OCCUPATION_TYPE", "ID", seed)
+    return filled.select("ID", "OCCUPATION_TYPE", "imputed")

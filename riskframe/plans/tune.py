@@ -73,25 +73,25 @@ def grid_scores(design: DataFrame, test: DataFrame, features: list[str], grid: l
     nus = sorted({g["nu"] for g in grid})
     stops = sorted({g["mstop"] for g in grid})
     nu_idx = F.array(*[F.lit(i) for i in range(len(nus))])
-    train = design.select("*", F.explode(nu_idx).alias("_nu")).withColumn(
-        "cell", F.concat_ws("#", "prefix", F.col("_nu").cast("string"))
+    train = design.select("*", F.explode(nu_idx).alias("nu_index")).withColumn(
+        "cell", F.concat_ws("#", "prefix", F.col("nu_index").cast("string"))
     )
     cells = [r[0] for r in train.select("cell").distinct().collect()]
     rates = {c: nus[int(c.rsplit("#", 1)[1])] for c in cells}
     model = fit_boosting(train, features, BoostSpec(family=family), mstop=max(stops), nu=rates,
                          snapshot_steps=stops)
-    scored_test = test.select("*", F.explode(nu_idx).alias("_nu")).withColumn(
-        "cell", F.concat_ws("#", "prefix", F.col("_nu").cast("string"))
+    scored_test = test.select("*", F.explode(nu_idx).alias("nu_index")).withColumn(
+        "cell", F.concat_ws("#", "prefix", F.col("nu_index").cast("string"))
     )
     parts = []
     for s in stops:
         r = model.risk(scored_test, snapshot_step=s)
-        parts.append(r.select("prefix", "_nu", "time", "status", "risk", F.lit(s).alias("mstop")))
+        parts.append(r.select("prefix", "nu_index", "time", "status", "risk", F.lit(s).alias("mstop")))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    c = concordance(scored, ["prefix", "_nu", "mstop"], risk="risk")
-    nu_col = F.element_at(F.array(*[F.lit(float(v)) for v in nus]), F.col("_nu") + 1)
+    c = concordance(scored, ["prefix", "nu_index", "mstop"], risk="risk")
+    nu_col = F.element_at(F.array(*[F.lit(float(v)) for v in nus]), F.col("nu_index") + 1)
     return c.select("prefix", F.col("mstop").cast("int"), nu_col.alias("nu"), "cindex")
 
 
