@@ -173,3 +173,16 @@ def write_model_tables(spark: SparkSession, model, name: str) -> str:
     path = new_job_dir(spark, name)
     model.coefficients(spark).write.mode("errorifexists").parquet(f"{path}/coefficients")
     return path
+
+
+def importance_filter_job(spark: SparkSession, folder: str, keep_share: float = 0.2) -> DataFrame:
+    """Rank the wide table's measurements by the log-rank score statistic and keep those at or above the
+    importance of the top ``keep_share`` of features; writes the filtered table, returns the feature table."""
+    from riskframe.operators.importance import importance_filter, logrank_importance
+
+    wide = read_table(spark, folder, "expression_wide")
+    imp = logrank_importance(wide, WIDE_FEATURES)
+    threshold = imp.approxQuantile("importance", [1.0 - keep_share], 0.0)[0] if keep_share < 1 else 0.0
+    filtered, table = importance_filter(wide, imp, threshold)
+    filtered.write.mode("errorifexists").parquet(new_job_dir(spark, "importance_filter"))
+    return table
