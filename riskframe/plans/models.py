@@ -186,3 +186,29 @@ def importance_filter_job(spark: SparkSession, folder: str, keep_share: float =
     filtered, table = importance_filter(wide, imp, threshold)
     filtered.write.mode("errorifexists").parquet(new_job_dir(spark, "importance_filter"))
     return table
+
+
+def feature_filter_refit_job(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """Rank the wide table's measurements by the log-rank score statistic, keep the ``top`` strongest
+    (ties to the lower feature number) and refit Cox boosting on them; writes the importance table and
+    the refitted coefficients, returns the importance table."""
+    from pyspark.sql import Window
+
+    from riskframe.operators.importance import logrank_importance
+
+    wide = valid_survival_rows(read_table(spark, folder, "expression_wide"), min_time=0.0, strict=True)
+    imp = logrank_importance(wide, WIDE_FEATURES)
+    number = F.regexp_extract("feature", r"(\d+)$", 1).cast("int")
+    # One row per feature: the ranking window runs over a table of len(WIDE_FEATURES) rows.
+    order = Window.orderBy(F.col("importance").desc_nulls_last(), number.asc())
+    table = imp.select("feature", F.coalesce("importance", F.lit(0.0)).alias("importance"),
+                       (F.row_number().over(order) <= top).alias("kept"))
+    out = new_job_dir(spark, "feature_filter_refit")
+    table.write.mode("errorifexists").parquet(f"{out}/importance")
+    table = spark.read.parquet(f"{out}/importance")
+    kept = [r["feature"] for r in table.where("kept").collect()]
+    kept = [f for f in WIDE_FEATURES if f in set(kept)]
+    design = wide.select(F.lit("d2").alias("cell"), "time", "status", *[F.col(f).cast("double") for f in kept])
+    model = fit_boosting(design.na.fill(0.0, subset=kept), kept, BoostSpec(family="cox"))
+    model.coefficients(spark).write.mode("errorifexists").parquet(f"{out}/model")
+    return table.select("feature", "importance", "kept")

@@ -29,7 +29,7 @@ from riskframe.operators.metrics import auc, concordance
 from riskframe.operators.sampling import kfold_assign
 from riskframe.operators.tuning import archive_mean, best_config, search_grid
 from riskframe.plans.credit import credit_label_table
-from riskframe.plans.evaluate import Task, _encode, cohort_task
+from riskframe.plans.evaluate import Task, _encode, cohort_task, icu_task
 from riskframe.session import output_root
 from riskframe.sources.tables import read_table
 
@@ -197,6 +197,19 @@ def best_config_job(spark: SparkSession, folder: str) -> DataFrame:
     return best_config(keyed, maximise=True)
 
 
+def nested_cv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested cross-validation of Cox boosting on the intensive-care stays (d7): per outer fold the inner
+    winner's config_id and inner score, and its concordance on the outer test fold after refitting."""
+    out = keyed_dir(spark, "nested_cv", folder, "d7", OUTER_SEED, INNER_SEED, 3, 3, 5)
+    archive = nested_boost_tuning(spark, folder, icu_task(spark, folder), out)
+    grid = spark.createDataFrame(boost_grid(spark, folder, "boost_cox", 5)).select(
+        F.col("config_id").cast("int"), F.col("mstop").cast("int"), "nu"
+    )
+    return archive.where("selected").join(grid, on=["mstop", "nu"]).select(
+        "outer_fold", "config_id", "inner_score", "outer_score"
+    )
+
+
 def grid_tune_job(spark: SparkSession, folder: str, k: int = 3, resolution: int = 5) -> DataFrame:
     """Three-fold grid search of Cox boosting on d1; the winner is refitted on all rows and stored."""
     task = d1_task(spark, folder)
