@@ -57,8 +57,10 @@ def running_sum(
     # the key, so running sums stay exact inside every group.
     cut_values = df.agg(F.percentile_approx(key, probs, 1000).alias("_cuts")).first()[0] or []
     cut_values = sorted({float(c) for c in cut_values if c is not None})
-    cut_lit = F.array(*[F.lit(c) for c in cut_values]) if cut_values else F.array().cast("array<double>")
-    bucket = F.size(F.filter(cut_lit, lambda c: c < key.cast("double")))
+    # Bucket = number of cut points below the key, as a plain sum (at most nb - 1 terms).
+    bucket = F.lit(0)
+    for c in cut_values:
+        bucket = bucket + F.when(key.cast("double") > F.lit(c), 1).otherwise(0)
     if descending:
         bucket = F.lit(nb) - bucket
     with_bucket = df.withColumn("_bucket", bucket)

@@ -64,8 +64,8 @@ def test_brier_without_censoring_is_mse(spark):
     # With no censoring every weight is 1 and the score is the mean squared error of the indicator.
     df = spark.createDataFrame(
         [(1.0, 1, 0.3), (2.0, 1, 0.6), (5.0, 1, 0.9), (6.0, 1, 0.2)], "time double, status int, s double"
-    ).withColumn("g", F.lit("x")).withColumn("h", F.lit(3.0))
-    r = brier_at_horizon(df, ["g"], horizon="h", surv="s").first()
+    ).withColumn("grp", F.lit("x")).withColumn("h", F.lit(3.0))
+    r = brier_at_horizon(df, ["grp"], horizon="h", surv="s").first()
     assert r["brier"] == pytest.approx((0.3**2 + 0.6**2 + 0.1**2 + 0.8**2) / 4)
 
 
