@@ -210,7 +210,7 @@ STATE_STRUCT = "struct<c0:double, sigma:double, b:array<double>, g:array<array<d
 # Up to this many state values travel as one literal in the plan; larger
 # states (many cells, stump tables) are joined as a small broadcast table,
 # which keeps plan text (and the driver's record of past plans) small.
-LITERAL_STATE_VALUES = 5000
+LITERAL_STATE_VALUES = 512
 
 
 def _state_payload(models: dict[str, CellModel]) -> dict:
