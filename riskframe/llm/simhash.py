@@ -88,7 +88,8 @@ def links(values: DataFrame, max_distance: int = 4) -> DataFrame:
         first = first | (masked.between(start, start + width - 1) & earlier & shares)
         earlier = earlier & (F.bit_count(inside) > 1)
     near = (F.col("a.value") < F.col("b.value")) & (F.bit_count(differ) <= max_distance) & first
-    return index.alias("a").join(index.alias("b"), (F.col("a.variant") == F.col("b.variant")) & near).select(
+    # The index is far larger than Spark estimates from the fingerprints, so it must not be broadcast.
+    return index.alias("a").hint("merge").join(index.alias("b"), (F.col("a.variant") == F.col("b.variant")) & near).select(
         F.col("a.value").alias("a"), F.col("b.value").alias("b")
     )
 
