@@ -6,16 +6,11 @@ log-logistic and log-normal families, and likelihood-based offset boosting
 of a Cox model (Binder and Schumacher 2008).
 
 Many fits advance together: every row carries a ``cell`` key (a dataset, a
-cross-validation fold, a tuning configuration ...) and each boosting step is
-one or two grouped aggregates over the cached design, shared by all cells.
-The driver holds only model-sized state per cell (coefficients, one
-additive table per feature for stumps, the AFT scale) and ships it with the
-next step's plan as one map literal keyed by cell, so lineage stays flat and
-generated code does not change between steps.
-
-Cox steps never form per-row risk sets: rows are reduced to sums per
-(cell, distinct time), and risk-set sums are suffix sums over that small
-table.
+cross-validation fold, a tuning configuration ...), or several.  Rows are
+sorted by time once and kept as numeric blocks; a boosting step is one or two
+passes over them for all cells at once.  The driver holds only model-sized
+state per cell: coefficients, one additive table per feature for stumps, the
+AFT scale.
 """
 
 from __future__ import annotations
@@ -25,95 +20,20 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.normal import normal_pdf, normal_upper_tail
+from riskframe.functions.normal import normal_upper_tail
+from riskframe.operators.blocks import SortedBlocks
 
 FAMILIES = ("cox", "weibull", "loglogistic", "lognormal")
 AFT_FAMILIES = ("weibull", "loglogistic", "lognormal")
-# Per-step tables with one row per (cell, distinct time) are finished on the
-# driver when they have at most this many rows (times are usually whole
-# days, so the table is bounded by cells x study length); larger tables stay
-# in Spark and use windows.
-LOCAL_TIME_ROWS = 2_000_000
-# Designs with more features than this sum feature vectors rather than
-# columns (one aggregate column per feature stops paying off beyond it).
-WIDE_FEATURES = 64
-# The Cox gradient brings per-(cell, time) sums of every feature to the
-# driver when they hold at most this many values; beyond it the wide path
-# keeps the risk-set sums in Spark.
-LOCAL_COX_VALUES = 4_000_000
-
-
-def _suffix(a: np.ndarray) -> np.ndarray:
-    """Suffix sums along axis 0 (rows sorted by ascending time)."""
-    return np.cumsum(a[::-1], axis=0)[::-1]
-
-
-def _matrix(g, prefix: str, p: int) -> np.ndarray:
-    """Rows x features from either one array column ``prefix`` or columns ``prefix_j``."""
-    if prefix in g.columns:
-        return np.array([np.zeros(p) if v is None else np.asarray(v, dtype=float) for v in g[prefix]])
-    return g[[f"{prefix}_{j}" for j in range(p)]].to_numpy(float)
-
-
-def _risk_set_moments(pdf, p: int, second: bool) -> dict[str, dict[str, np.ndarray]]:
-    """Per cell from a (cell, time, _d, _a0, _a1_j, [_a2_j], _dx_j) table: U (and I) per feature."""
-    out = {}
-    for cell, g in pdf.groupby("cell", sort=False):
-        g = g.sort_values("time")
-        d = g["_d"].to_numpy(float)
-        s0 = _suffix(g["_a0"].to_numpy(float))
-        a1 = _matrix(g, "_a1", p)
-        dx = _matrix(g, "_dx", p)
-        s1 = _suffix(a1)
-        ratio1 = s1 / s0[:, None]
-        res = {"U": (dx - d[:, None] * ratio1).sum(axis=0)}
-        if second:
-            s2 = _suffix(_matrix(g, "_a2", p))
-            res["I"] = (d[:, None] * (s2 / s0[:, None] - ratio1**2)).sum(axis=0)
-        out[cell] = res
-    return out
 
 
 # ---------------------------------------------------------------------------
 # Family expressions
 
 
-def _softplus(z: Column) -> Column:
-    return F.when(z > 30, z).otherwise(F.log1p(F.exp(z)))
-
-
-def aft_loglik(family: str, z: Column, status: Column, sigma: Column) -> Column:
-    """Per-row censored log-likelihood of an AFT model, up to terms free of f and sigma."""
-    d = status.cast("double")
-    if family == "weibull":
-        return d * (z - F.log(sigma)) - F.exp(z)
-    if family == "loglogistic":
-        return d * (z - F.log(sigma)) - (F.lit(1.0) + d) * _softplus(z)
-    if family == "lognormal":
-        tail = F.greatest(normal_upper_tail(z), F.lit(1e-300))
-        return d * (F.lit(-0.5) * z * z - F.log(sigma)) + (F.lit(1.0) - d) * F.log(tail)
-    raise ValueError(family)
-
-
-def aft_gradient(family: str, z: Column, status: Column, sigma: Column) -> Column:
-    """Negative gradient of the AFT loss with respect to f."""
-    d = status.cast("double")
-    if family == "weibull":
-        return (F.exp(z) - d) / sigma
-    if family == "loglogistic":
-        ez = F.exp(F.least(z, F.lit(700.0)))
-        return ((F.lit(1.0) + d) * ez / (F.lit(1.0) + ez) - d) / sigma
-    if family == "lognormal":
-        hazard = normal_pdf(z) / F.greatest(normal_upper_tail(z), F.lit(1e-300))
-        return (d * z + (F.lit(1.0) - d) * hazard) / sigma
-    raise ValueError(family)
-
-
 def aft_survival(family: str, z: Column) -> Column:
     if family == "weibull":
         return F.exp(-F.exp(z))
@@ -138,6 +58,7 @@ class CellModel:
     sigma: float = 1.0
     n_selected: np.ndarray | None = None
     steps: int = 0
+    fill: np.ndarray | None = None  # values that stand in for missing features
 
     def copy(self) -> "CellModel":
         return CellModel(
@@ -147,6 +68,7 @@ class CellModel:
             self.sigma,
             None if self.n_selected is None else self.n_selected.copy(),
             self.steps,
+            self.fill,
         )
 
 
@@ -185,18 +107,18 @@ class BoostedSurvival:
             c: (self.snapshots.get((c, snapshot_step), m) if snapshot_step is not None else m)
             for c, m in self.cells.items()
         }
-        src = df
-        helper = []
+        staged = with_state(df, models, cell_col)
+        filled = {f"_x_{j}": F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.element_at("_st.m", j + 1)) for j, c in enumerate(self.features)}
+        staged = staged.withColumns(filled)
+        helper = list(filled)
         if self.learner == "btree":
-            src = add_bins(src, self.features, self.cuts)
+            staged = add_bins(staged, list(filled), self.cuts)
             helper += [f"_bin_{j}" for j in range(len(self.features))]
         if self.scale is not None:
-            src = _standardise(src, self.features, self.scale, cell_col)
+            staged = _standardise(staged, list(filled), self.scale, cell_col)
             helper += [f"_z_{j}" for j in range(len(self.features))]
-        staged = with_state(src, models, cell_col)
-        f = _predictor(self.features, self.learner, self.scale is not None)
-        res = staged.select("*", f.alias(out)).drop("_st")
-        return res.drop(*helper) if helper else res
+        f = _predictor(list(filled), self.learner, self.scale is not None)
+        return staged.withColumn(out, f).drop("_st", *helper)
 
     def risk(self, df: DataFrame, cell_col: str = "cell", snapshot_step: int | None = None) -> DataFrame:
         """Add ``risk`` (higher means earlier event): f for Cox, -f for AFT families."""
@@ -205,12 +127,7 @@ class BoostedSurvival:
         return pred.withColumn("risk", F.lit(sign) * F.col("_f")).drop("_f")
 
 
-STATE_SCHEMA = "map<string, struct<c0:double, sigma:double, b:array<double>, g:array<array<double>>>>"
-STATE_STRUCT = "struct<c0:double, sigma:double, b:array<double>, g:array<array<double>>>"
-# Up to this many state values travel as one literal in the plan; larger
-# states (many cells, stump tables) are joined as a small broadcast table,
-# which keeps plan text (and the driver's record of past plans) small.
-LITERAL_STATE_VALUES = 512
+STATE_STRUCT = "struct<c0:double, sigma:double, b:array<double>, m:array<double>, g:array<array<double>>>"
 
 
 def _state_payload(models: dict[str, CellModel]) -> dict:
@@ -219,6 +136,7 @@ def _state_payload(models: dict[str, CellModel]) -> dict:
             "c0": float(m.intercept),
             "sigma": float(m.sigma),
             "b": [float(v) for v in m.beta],
+            "m": [float(v) for v in (m.fill if m.fill is not None else np.zeros(len(m.beta)))],
             "g": None if m.tables is None else [[float(v) for v in row] for row in m.tables],
         }
         for c, m in models.items()
@@ -226,24 +144,14 @@ def _state_payload(models: dict[str, CellModel]) -> dict:
 
 
 def with_state(df: DataFrame, models: dict[str, CellModel], cell_col: str) -> DataFrame:
-    """Rows of the given cells with ``_st``, the struct (c0, sigma, b, g) of their cell's model.
+    """Rows of the given cells with ``_st``, the struct (c0, sigma, b, m, g) of their cell's model.
 
-    Small states are one JSON literal parsed into a map (constant folding makes
-    it a map literal, so generated code is the same at every step); large
-    ones are a broadcast table whose size is bounded by cells x features x bins.
+    The models travel as a broadcast table whose size is bounded by cells x features x bins.
     """
-    n_values = sum(m.beta.size + (0 if m.tables is None else m.tables.size) + 2 for m in models.values())
-    rows = df.where(F.col(cell_col).isin(list(models)))
-    payload = _state_payload(models)
-    if n_values <= LITERAL_STATE_VALUES:
-        parsed = F.from_json(F.lit(json.dumps(payload)), STATE_SCHEMA)
-        return rows.select("*", F.try_element_at(parsed, F.col(cell_col)).alias("_st"))
-    spark = df.sparkSession
-    table = spark.createDataFrame(
-        [(c, json.dumps(v)) for c, v in payload.items()], "_st_cell string, _st_json string"
+    table = df.sparkSession.createDataFrame(
+        [(c, json.dumps(v)) for c, v in _state_payload(models).items()], "_st_cell string, _st_json string"
     ).select("_st_cell", F.from_json("_st_json", STATE_STRUCT).alias("_st"))
-    joined = rows.join(F.broadcast(table), rows[cell_col] == table["_st_cell"], "inner")
-    return joined.drop("_st_cell")
+    return df.join(F.broadcast(table), df[cell_col] == table["_st_cell"], "inner").drop("_st_cell")
 
 
 def _predictor(features: list[str], learner: str, standardised: bool = False) -> Column:
@@ -316,210 +224,6 @@ def _per_cell(value, cells: list[str], default):
     return {c: (default if value is None else value) for c in cells}
 
 
-class _Fitter:
-    def __init__(self, design: DataFrame, features: list[str], family: str, learner: str,
-                 cell_col: str, time: str, status: str):
-        if family not in FAMILIES:
-            raise ValueError(f"unknown family {family!r}")
-        self.spark = design.sparkSession
-        self.features = features
-        self.p = len(features)
-        self.family = family
-        self.learner = learner
-        self.cell_col = cell_col
-        self.time = time
-        self.status = status
-        self.design = design
-        n_times = design.select(cell_col, time).distinct().count()
-        self.n_times = n_times
-        self._predictor_col = None
-        self._cox_extra = None
-        self._time_aggs: dict[tuple, list[Column]] = {}
-        self.local = n_times <= LOCAL_TIME_ROWS
-
-    def with_f(self, models: dict[str, CellModel]) -> DataFrame:
-        """Design rows of the given cells with ``_f`` and ``_sigma`` from their models."""
-        staged = with_state(self.design, models, self.cell_col)
-        if self._predictor_col is None:
-            # The expression reads the state from ``_st``, so one built column serves every step.
-            self._predictor_col = _predictor(self.features, self.learner).alias("_f")
-        return staged.select("*", self._predictor_col, F.col("_st.sigma").alias("_sigma")).drop("_st")
-
-    # -- Cox pieces -----------------------------------------------------
-    def cox_time_table(self, models, extra: dict[str, Column] | None = None) -> DataFrame:
-        """Per (cell, time): events and risk-set sums S0 (and extra suffix sums)."""
-        rows = self.with_f(models).withColumn("_e", F.exp(F.col("_f")))
-        key = tuple(extra or {})
-        aggs = self._time_aggs.get(key)
-        if aggs is None:
-            aggs = [F.sum(F.col(self.status).cast("double")).alias("_d"), F.sum("_e").alias("_a0")]
-            for name, expr in (extra or {}).items():
-                aggs.append(F.sum(expr).alias(name))
-            self._time_aggs[key] = aggs
-        by_time = rows.groupBy(F.col(self.cell_col).alias("cell"), F.col(self.time).alias("time")).agg(*aggs)
-        return by_time
-
-    def breslow(self, models) -> DataFrame:
-        t = self.cox_time_table(models)
-        if self.local:
-            pdf = t.toPandas()
-            parts = []
-            for cell, g in pdf.groupby("cell", sort=False):
-                g = g.sort_values("time")
-                s0 = _suffix(g["_a0"].to_numpy(float))
-                h0 = np.cumsum(g["_d"].to_numpy(float) / s0)
-                parts.extend(zip([cell] * len(g), g["time"].astype(float), h0.astype(float)))
-            return self.spark.createDataFrame(
-                [(c, float(tm), float(h)) for c, tm, h in parts], "cell string, time double, _h0 double"
-            )
-        w = Window.partitionBy("cell").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
-        t = t.withColumn("_s0", F.sum("_a0").over(w))
-        wa = Window.partitionBy("cell").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-        return t.select("cell", "time", F.sum(F.col("_d") / F.col("_s0")).over(wa).alias("_h0"))
-
-    def cox_linear_gradient(self, models) -> dict[str, np.ndarray]:
-        """Per cell: sum_i x_ij * u_i with u = status - exp(f) * H0(time)."""
-        if self._cox_extra is None:
-            d = F.col(self.status).cast("double")
-            extra = {}
-            for j, name in enumerate(self.features):
-                extra[f"_a1_{j}"] = F.col(name) * F.col("_e")
-                extra[f"_dx_{j}"] = d * F.col(name)
-            self._cox_extra = extra
-        t = self.cox_time_table(models, self._cox_extra)
-        if self.local:
-            return {c: r["U"] for c, r in _risk_set_moments(t.toPandas(), self.p, False).items()}
-        w = Window.partitionBy("cell").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
-        t = t.select(
-            "cell", "_d", F.sum("_a0").over(w).alias("_s0"),
-            *[F.sum(f"_a1_{j}").over(w).alias(f"_s1_{j}") for j in range(self.p)],
-            *[F.col(f"_dx_{j}") for j in range(self.p)],
-        )
-        res = t.groupBy("cell").agg(
-            *[F.sum(F.col(f"_dx_{j}") - F.col("_d") * F.col(f"_s1_{j}") / F.col("_s0")).alias(f"g{j}") for j in range(self.p)]
-        ).collect()
-        return {r["cell"]: np.array([r[f"g{j}"] or 0.0 for j in range(self.p)]) for r in res}
-
-    def row_gradient(self, models) -> DataFrame:
-        """Rows with ``_u``, the negative gradient, for any family."""
-        if self.family == "cox":
-            h0 = self.breslow(models)
-            rows = self.with_f(models)
-            rows = rows.join(
-                F.broadcast(h0.withColumnRenamed("cell", "_hc").withColumnRenamed("time", "_ht")),
-                (rows[self.cell_col] == F.col("_hc")) & (rows[self.time] == F.col("_ht")),
-                "inner",
-            )
-            return rows.withColumn("_u", F.col(self.status).cast("double") - F.exp(F.col("_f")) * F.col("_h0"))
-        rows = self.with_f(models)
-        z = (F.log(F.col(self.time)) - F.col("_f")) / F.col("_sigma")
-        return rows.withColumn("_u", aft_gradient(self.family, z, F.col(self.status), F.col("_sigma")))
-
-    def linear_gradient(self, models) -> dict[str, tuple[np.ndarray, float]]:
-        """Per cell: (sum x_j u, sum u)."""
-        narrow_cox = self.family == "cox" and self.local and self.n_times * (2 * self.p + 2) <= LOCAL_COX_VALUES
-        if self.p > WIDE_FEATURES and not narrow_cox:
-            # Wide designs: one (cell, feature) pair per row and feature, summed with map-side combine.
-            rows = self.row_gradient(models)
-            long_form = rows.select(
-                F.col(self.cell_col).alias("cell"), "_u",
-                F.posexplode(F.array(*[F.col(n) for n in self.features])).alias("_j", "_x"),
-            )
-            agg = long_form.groupBy("cell", "_j").agg(F.sum(F.col("_x") * F.col("_u")).alias("g")).collect()
-            su = {r["cell"]: r["su"] for r in rows.groupBy(F.col(self.cell_col).alias("cell")).agg(F.sum("_u").alias("su")).collect()}
-            out: dict[str, tuple[np.ndarray, float]] = {}
-            for r in agg:
-                g, _ = out.setdefault(r["cell"], (np.zeros(self.p), su.get(r["cell"], 0.0) or 0.0))
-                g[r["_j"]] = r["g"] or 0.0
-            return out
-        if self.family == "cox":
-            return {c: (g, 0.0) for c, g in self.cox_linear_gradient(models).items()}
-        rows = self.row_gradient(models)
-        res = rows.groupBy(F.col(self.cell_col).alias("cell")).agg(
-            F.sum("_u").alias("su"), *[F.sum(F.col(n) * F.col("_u")).alias(f"g{j}") for j, n in enumerate(self.features)]
-        ).collect()
-        return {r["cell"]: (np.array([r[f"g{j}"] or 0.0 for j in range(self.p)]), r["su"] or 0.0) for r in res}
-
-    def bin_gradient(self, models, bins: int) -> dict[str, np.ndarray]:
-        """Per cell: array (p, bins, 2) of (sum u, count) per feature bin."""
-        rows = self.row_gradient(models)
-        long_form = rows.select(
-            F.col(self.cell_col).alias("cell"), "_u",
-            F.posexplode(F.array(*[F.col(f"_bin_{j}") for j in range(self.p)])).alias("_j", "_bin"),
-        )
-        agg = long_form.groupBy("cell", "_j", "_bin").agg(F.sum("_u").alias("su"), F.count(F.lit(1)).alias("n")).collect()
-        out: dict[str, np.ndarray] = {}
-        for r in agg:
-            arr = out.setdefault(r["cell"], np.zeros((self.p, bins, 2)))
-            arr[r["_j"], r["_bin"], 0] = r["su"]
-            arr[r["_j"], r["_bin"], 1] = r["n"]
-        return out
-
-    # -- AFT scale ------------------------------------------------------
-    def aft_loglik_grid(self, models, mu_shifts: list[float], log_sigma_shifts: list[float]) -> dict[str, np.ndarray]:
-        rows = self.with_f(models)
-        lt = F.log(F.col(self.time))
-        aggs = []
-        for a, dm in enumerate(mu_shifts):
-            for b, ds in enumerate(log_sigma_shifts):
-                sig = F.col("_sigma") * F.lit(math.exp(ds))
-                z = (lt - F.col("_f") - F.lit(dm) * F.col("_sigma")) / sig
-                aggs.append(F.sum(aft_loglik(self.family, z, F.col(self.status), sig)).alias(f"l{a}_{b}"))
-        res = rows.groupBy(F.col(self.cell_col).alias("cell")).agg(*aggs).collect()
-        return {
-            r["cell"]: np.array([[r[f"l{a}_{b}"] for b in range(len(log_sigma_shifts))] for a in range(len(mu_shifts))])
-            for r in res
-        }
-
-
-def _parabola_argmax(xs: list[float], ys: np.ndarray) -> float:
-    i = int(np.nanargmax(ys))
-    if 0 < i < len(xs) - 1:
-        y0, y1, y2 = ys[i - 1], ys[i], ys[i + 1]
-        h = xs[i + 1] - xs[i]
-        den = y0 - 2 * y1 + y2
-        if den < 0:
-            return xs[i] + 0.5 * h * (y0 - y2) / den
-    return xs[i]
-
-
-def _fit_constant_aft(fitter: _Fitter, models: dict[str, CellModel], iters: int = 12) -> None:
-    """Intercept and scale maximising the likelihood of the constant model, all cells at once."""
-    h = 0.02
-    shifts = [-h, 0.0, h]
-    for _ in range(iters):
-        grid = fitter.aft_loglik_grid(models, shifts, shifts)
-        moved = 0.0
-        for c, g in grid.items():
-            m = models[c]
-            gm = (g[2, 1] - g[0, 1]) / (2 * h)
-            gs = (g[1, 2] - g[1, 0]) / (2 * h)
-            hmm = (g[2, 1] - 2 * g[1, 1] + g[0, 1]) / h**2
-            hss = (g[1, 2] - 2 * g[1, 1] + g[1, 0]) / h**2
-            hms = (g[2, 2] - g[2, 0] - g[0, 2] + g[0, 0]) / (4 * h * h)
-            hess = np.array([[hmm, hms], [hms, hss]])
-            grad = np.array([gm, gs])
-            try:
-                negdef = np.all(np.linalg.eigvalsh(hess) < 0)
-            except np.linalg.LinAlgError:
-                negdef = False
-            step = -np.linalg.solve(hess, grad) if negdef else 0.1 * grad / max(1.0, np.abs(grad).max())
-            step = np.clip(step, -1.0, 1.0)
-            m.intercept += step[0] * m.sigma
-            m.sigma *= math.exp(step[1])
-            moved = max(moved, float(np.abs(step).max()))
-        if moved < 1e-6:
-            break
-
-
-def _update_sigma(fitter: _Fitter, models: dict[str, CellModel], active: set[str]) -> None:
-    shifts = [-0.06, -0.04, -0.02, 0.0, 0.02, 0.04, 0.06]
-    grid = fitter.aft_loglik_grid({c: models[c] for c in active}, [0.0], shifts)
-    for c, g in grid.items():
-        best = _parabola_argmax(shifts, g[0])
-        models[c].sigma *= math.exp(best)
-
-
 def fit_boosting(
     design: DataFrame,
     features: list[str],
@@ -534,61 +238,42 @@ def fit_boosting(
     """Fit component-wise gradient boosting for every cell of ``design``.
 
     ``design`` holds valid rows (time > 0 for AFT families, status 0/1) and
-    numeric, gap-free ``features``.  ``mstop`` and ``nu`` may differ per cell;
+    numeric ``features``.  ``cell_col`` is a string, or an array of strings for
+    rows that train several fits.  A missing value takes the mean of its
+    feature over the cell's own rows.  ``mstop`` and ``nu`` may differ per cell;
     with ``snapshot_steps`` the state after those step counts is kept, so one
     run scores every step count of a tuning grid.
     """
-    spark = design.sparkSession
-    cells = sorted(r[0] for r in design.select(cell_col).distinct().collect())
+    if spec.family not in FAMILIES:
+        raise ValueError(f"unknown family {spec.family!r}")
     p = len(features)
-    cuts = None
-    design = design.select(cell_col, time, status, *features)
-    if spec.learner == "btree":
-        cuts = feature_cuts(design, features, spec.bins)
-        design = add_bins(design, features, cuts)
-    design = design.persist()
-    try:
-        fitter = _Fitter(design, features, spec.family, spec.learner, cell_col, time, status)
+    cuts = feature_cuts(design, features, spec.bins) if spec.learner == "btree" else None
+    with SortedBlocks(design, features, cell_col, time, status, cuts) as data:
+        cells = data.cells
         stops = _per_cell(mstop, cells, spec.mstop)
         rates = _per_cell(nu, cells, spec.nu)
         models = {
-            c: CellModel(0.0, np.zeros(p), np.zeros((p, spec.bins)) if spec.learner == "btree" else None, 1.0)
-            for c in cells
+            c: CellModel(0.0, np.zeros(p), np.zeros((p, spec.bins)) if cuts is not None else None, 1.0, fill=data.mean[i].copy())
+            for i, c in enumerate(cells)
         }
         if spec.family in AFT_FAMILIES:
-            stats = design.groupBy(F.col(cell_col).alias("cell")).agg(
-                F.avg(F.log(time)).alias("m"), F.stddev_pop(F.log(time)).alias("s")
-            ).collect()
-            for r in stats:
-                models[r["cell"]].intercept = r["m"] or 0.0
-                models[r["cell"]].sigma = max(r["s"] or 1.0, 1e-3)
-            _fit_constant_aft(fitter, models)
-        static = None
-        if spec.learner == "bols":
-            row = design.groupBy(F.col(cell_col).alias("cell")).agg(
-                F.count(F.lit(1)).alias("n"),
-                *[F.sum(F.col(n)).alias(f"s{j}") for j, n in enumerate(features)],
-                *[F.sum(F.col(n) * F.col(n)).alias(f"q{j}") for j, n in enumerate(features)],
-            ).collect()
-            static = {}
-            for r in row:
-                n = r["n"]
-                mean = np.array([r[f"s{j}"] for j in range(p)]) / n
-                sxx = np.array([r[f"q{j}"] for j in range(p)]) - n * mean**2
-                static[r["cell"]] = (n, mean, sxx)
+            _fit_constant_aft(data, models, spec.family)
         snaps: dict[tuple[str, int], CellModel] = {}
-        wanted = sorted(set(snapshot_steps or []))
-        max_steps = max(stops.values()) if stops else 0
-        for step in range(1, max_steps + 1):
-            active = {c for c in cells if stops[c] >= step}
-            if spec.family in AFT_FAMILIES:
-                _update_sigma(fitter, models, active)
-            sub = {c: models[c] for c in active}
-            if spec.learner == "bols":
-                grads = fitter.linear_gradient(sub)
-                for c, (g, su) in grads.items():
-                    n, mean, sxx = static[c]
-                    ubar = su / n
+        wanted = set(snapshot_steps or [])
+        for step in range(1, max(stops.values(), default=0) + 1):
+            active = [i for i, c in enumerate(cells) if stops[c] >= step]
+            grads = data.gradient(models, spec.family, spec.bins)
+            for i in active:
+                m, rate = models[cells[i]], rates[cells[i]]
+                if cuts is not None:
+                    j, split, left, right = best_stump(grads[i])
+                    if j < 0:
+                        continue
+                    m.tables[j, : split + 1] += rate * left
+                    m.tables[j, split + 1 :] += rate * right
+                else:
+                    n, mean, sxx = data.size[i], data.mean[i], data.square[i]
+                    g, ubar = grads[i][:p], grads[i][p] / n
                     sxu = g - n * mean * ubar
                     with np.errstate(divide="ignore", invalid="ignore"):
                         gain = np.where(sxx > 1e-12, sxu**2 / sxx, -np.inf)
@@ -596,29 +281,50 @@ def fit_boosting(
                     if best < 0:
                         continue
                     b = sxu[best] / sxx[best]
-                    a = ubar - b * mean[best]
-                    m = models[c]
-                    m.beta[best] += rates[c] * b
-                    m.intercept += rates[c] * a
-                    m.steps = step
-            else:
-                hist = fitter.bin_gradient(sub, spec.bins)
-                for c, arr in hist.items():
-                    j, split, left, right = best_stump(arr)
-                    if j < 0:
-                        continue
-                    m = models[c]
-                    m.tables[j, : split + 1] += rates[c] * left
-                    m.tables[j, split + 1 :] += rates[c] * right
-                    m.steps = step
-            for c in active:
-                if step in wanted:
-                    snaps[(c, step)] = models[c].copy()
-        if spec.family in AFT_FAMILIES:
-            _update_sigma(fitter, models, set(cells))
+                    m.beta[best] += rate * b
+                    m.intercept += rate * (ubar - b * mean[best])
+                m.steps = step
+            if spec.family in AFT_FAMILIES:
+                _maximise_sigma(data, models, spec.family, active)
+            if step in wanted:
+                snaps.update({(cells[i], step): models[cells[i]].copy() for i in active})
         return BoostedSurvival(spec.family, spec.learner, features, models, snaps, cuts)
-    finally:
-        design.unpersist()
+
+
+def _fit_constant_aft(data: SortedBlocks, models: dict[str, CellModel], family: str) -> None:
+    """Intercept and scale that maximise the likelihood of a constant model, by Newton steps for all cells at once."""
+    for c, (mean, spread) in zip(data.cells, data.log_time()):
+        models[c].intercept, models[c].sigma = mean, max(spread, 1e-3)
+    for _ in range(100):
+        moved = 0.0
+        for c, (_, gm, gs, mm, ms, ss) in zip(data.cells, data.aft_moments(models, family)):
+            m = models[c]
+            # In units of sigma for the intercept and of its logarithm for the scale.
+            grad, hess = np.array([gm, gs]), np.array([[mm, ms], [ms, ss]])
+            if np.all(np.linalg.eigvalsh(hess) < 0):
+                step = -np.linalg.solve(hess, grad)
+            else:
+                step = 0.1 * grad / max(1.0, np.abs(grad).max())
+            step = np.clip(step, -1.0, 1.0)
+            m.intercept += step[0] * m.sigma
+            m.sigma *= math.exp(step[1])
+            moved = max(moved, float(np.abs(step).max()))
+        if moved < 1e-9:
+            break
+
+
+def _maximise_sigma(data: SortedBlocks, models: dict[str, CellModel], family: str, active: list[int]) -> None:
+    """The scale that maximises the likelihood given the predictor, by Newton steps on its logarithm."""
+    for _ in range(50):
+        moments, moved = data.aft_moments(models, family), 0.0
+        for i in active:
+            _, _, slope, _, _, bend = moments[i]
+            step = -slope / bend if bend < 0 else math.copysign(0.5, slope)
+            step = min(1.0, max(-1.0, step))
+            models[data.cells[i]].sigma *= math.exp(step)
+            moved = max(moved, abs(step))
+        if moved < 1e-7:
+            break
 
 
 def round_gain_argmax(gain: np.ndarray) -> int:
@@ -670,124 +376,49 @@ def fit_likelihood_boost(
 ) -> BoostedSurvival:
     """Offset boosting with one penalised Newton step on the best standardised feature per step.
 
-    Per step, one aggregate over the design gives, per (cell, distinct time),
-    events, and sums of exp(f), x*exp(f), x^2*exp(f) and status*x; suffix
-    sums over the small table give the risk-set moments, and a final
-    aggregate per cell gives each feature's score U and information I.
+    A missing value takes its feature's mean over the cell's rows.  ``cell_col``
+    is a string, or an array of strings for rows that train several fits.
     """
-    spark = design.sparkSession
-    cells = sorted(r[0] for r in design.select(cell_col).distinct().collect())
     p = len(features)
-    base = design.select(cell_col, time, status, *features)
-    stats = base.groupBy(F.col(cell_col).alias("cell")).agg(
-        F.sum(F.col(status).cast("double")).alias("ev"),
-        *[F.avg(F.col(n)).alias(f"m{j}") for j, n in enumerate(features)],
-        *[F.stddev_pop(F.col(n)).alias(f"s{j}") for j, n in enumerate(features)],
-    ).collect()
-    scale = {}
-    events = {}
-    for r in stats:
-        mean = np.array([r[f"m{j}"] or 0.0 for j in range(p)])
-        sd = np.array([r[f"s{j}"] or 0.0 for j in range(p)])
-        sd = np.where(sd > 1e-12, sd, 1.0)
-        scale[r["cell"]] = (mean, sd)
-        events[r["cell"]] = r["ev"]
-    std = _standardise(base, features, scale, cell_col)
-    wide = p > WIDE_FEATURES
-    event_sums = None
-    if wide:
-        # Wide designs sum feature vectors with MLlib's Summarizer instead of
-        # one scalar aggregate per feature; event sums do not change between steps.
-        zcols0 = [f"_z_{j}" for j in range(p)]
-        std = std.select(
-            cell_col, time, status,
-            F.array(*zcols0).alias("_za"),
-            array_to_vector(F.array(*zcols0)).alias("_zv"),
-            array_to_vector(F.array(*[F.col(z) * F.col(z) for z in zcols0])).alias("_zv2"),
-        )
-    std = std.persist()
-    if wide:
-        event_sums = std.where(F.col(status) == 1).groupBy(F.col(cell_col).alias("cell"), F.col(time).alias("time")).agg(
-            vector_to_array(Summarizer.sum(F.col("_zv"))).alias("_dx")
-        ).persist()
-    local = std.select(cell_col, time).distinct().count() <= LOCAL_TIME_ROWS
-    try:
+    with SortedBlocks(design, features, cell_col, time, status) as data:
+        cells = data.cells
         steps_per = _per_cell(stepno, cells, 100)
-        lam = {c: (9.0 * events[c] if penalty is None else (penalty[c] if isinstance(penalty, dict) else penalty)) for c in cells}
-        lam_j = {c: np.full(p, float(lam[c])) for c in cells}
-        models = {c: CellModel(0.0, np.zeros(p), None, 1.0, np.zeros(p, dtype=int)) for c in cells}
+        strength = _per_cell(penalty, cells, None)
+        lam = np.stack([np.full(p, 9.0 * data.events[i] if strength[c] is None else float(strength[c])) for i, c in enumerate(cells)])
+        spread = np.sqrt(np.maximum(data.square, 0) / data.size[:, None])
+        spread = np.where(spread > 1e-12, spread, 1.0)
+        scale = {c: (data.mean[i], spread[i]) for i, c in enumerate(cells)}
+        # Coefficients of standardised features, and the same model on the raw ones.
+        standard = {c: CellModel(0.0, np.zeros(p), None, 1.0, np.zeros(p, dtype=int), fill=data.mean[i].copy()) for i, c in enumerate(cells)}
         snaps: dict[tuple[str, int], CellModel] = {}
         wanted = set(snapshot_steps or [])
-        zcols = [f"_z_{j}" for j in range(p)]
-        for step in range(1, max(steps_per.values()) + 1):
-            active = {c for c in cells if steps_per[c] >= step}
-            rows = with_state(std, {c: models[c] for c in active}, cell_col)
-            d = F.col(status).cast("double")
-            if wide:
-                dot = F.aggregate(F.zip_with("_za", "_st.b", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-                rows = rows.withColumn("_e", F.exp(dot))
-                t = rows.groupBy(F.col(cell_col).alias("cell"), F.col(time).alias("time")).agg(
-                    F.sum(d).alias("_d"), F.sum("_e").alias("_a0"),
-                    vector_to_array(Summarizer.sum(F.col("_zv"), F.col("_e"))).alias("_a1"),
-                    vector_to_array(Summarizer.sum(F.col("_zv2"), F.col("_e"))).alias("_a2"),
-                ).join(event_sums, on=["cell", "time"], how="left")
-            else:
-                f = _predictor(features, "bols", standardised=True)
-                rows = rows.withColumn("_e", F.exp(f))
-                t = rows.groupBy(F.col(cell_col).alias("cell"), F.col(time).alias("time")).agg(
-                    F.sum(d).alias("_d"), F.sum("_e").alias("_a0"),
-                    *[F.sum(F.col(z) * F.col("_e")).alias(f"_a1_{j}") for j, z in enumerate(zcols)],
-                    *[F.sum(F.col(z) * F.col(z) * F.col("_e")).alias(f"_a2_{j}") for j, z in enumerate(zcols)],
-                    *[F.sum(d * F.col(z)).alias(f"_dx_{j}") for j, z in enumerate(zcols)],
-                )
-            if local or wide:
-                moments = _risk_set_moments(t.toPandas(), p, True)
-                res = [{"cell": c, **{f"U{j}": m["U"][j] for j in range(p)}, **{f"I{j}": m["I"][j] for j in range(p)}}
-                       for c, m in moments.items()]
-            else:
-                res = _spark_moments(t, p)
-            for r in res:
-                c = r["cell"]
-                U = np.array([r[f"U{j}"] or 0.0 for j in range(p)])
-                I = np.array([r[f"I{j}"] or 0.0 for j in range(p)])
-                denom = I + lam_j[c]
+        for step in range(1, max(steps_per.values(), default=0) + 1):
+            raw = {}
+            for c, m in standard.items():
+                mean, sd = scale[c]
+                raw[c] = CellModel(-float(mean / sd @ m.beta), m.beta / sd, fill=m.fill)
+            grads, info = data.gradient(raw, "cox", 0), data.information(raw)
+            for i, c in enumerate(cells):
+                if steps_per[c] < step:
+                    continue
+                mean, sd = scale[c]
+                U = (grads[i][:p] - mean * grads[i][p]) / sd
+                I = info[i] / sd**2
+                denom = I + lam[i]
                 with np.errstate(divide="ignore", invalid="ignore"):
                     crit = np.where(denom > 0, U**2 / denom, -np.inf)
                 best = round_gain_argmax(crit)
                 if best < 0:
                     continue
-                m = models[c]
+                m = standard[c]
                 m.beta[best] += U[best] / denom[best]
                 m.n_selected[best] += 1
                 m.steps = step
                 if stepsize_factor != 1.0:
-                    lam_j[c][best] = max(0.0, (I[best] + lam_j[c][best]) / stepsize_factor - I[best])
-            for c in active:
+                    lam[i][best] = max(0.0, (I[best] + lam[i][best]) / stepsize_factor - I[best])
                 if step in wanted:
-                    snaps[(c, step)] = models[c].copy()
-        return BoostedSurvival("cox", "bols", features, models, snaps, None, scale)
-    finally:
-        std.unpersist()
-        if event_sums is not None:
-            event_sums.unpersist()
-
-
-def _spark_moments(t: DataFrame, p: int) -> list:
-    """U and I per cell with windows, for time tables too large for the driver."""
-    w = Window.partitionBy("cell").orderBy(F.desc("time")).rowsBetween(Window.unboundedPreceding, 0)
-    t = t.select(
-        "cell", "_d", F.sum("_a0").over(w).alias("_s0"),
-        *[F.sum(f"_a1_{j}").over(w).alias(f"_s1_{j}") for j in range(p)],
-        *[F.sum(f"_a2_{j}").over(w).alias(f"_s2_{j}") for j in range(p)],
-        *[F.col(f"_dx_{j}") for j in range(p)],
-    )
-    return t.groupBy("cell").agg(
-        *[F.sum(F.col(f"_dx_{j}") - F.col("_d") * F.col(f"_s1_{j}") / F.col("_s0")).alias(f"U{j}") for j in range(p)],
-        *[
-            F.sum(F.col("_d") * (F.col(f"_s2_{j}") / F.col("_s0") - (F.col(f"_s1_{j}") / F.col("_s0")) ** 2)).alias(f"I{j}")
-            for j in range(p)
-        ],
-    ).collect()
+                    snaps[(c, step)] = m.copy()
+        return BoostedSurvival("cox", "bols", features, standard, snaps, None, scale)
 
 
 # ---------------------------------------------------------------------------
@@ -797,7 +428,10 @@ def _spark_moments(t: DataFrame, p: int) -> list:
 def breslow_baseline(model: BoostedSurvival, design: DataFrame, cell_col: str = "cell", time: str = "time",
                      status: str = "status") -> DataFrame:
     """Cumulative baseline hazard H0 per (cell, distinct time) of a Cox model."""
-    rows = model.predict(design.select(cell_col, time, status, *model.features), cell_col, out="_f")
+    own = design.select(cell_col, time, status, *model.features)
+    if own.schema[cell_col].dataType.typeName() == "array":
+        own = own.withColumn(cell_col, F.explode(cell_col))
+    rows = model.predict(own, cell_col, out="_f")
     t = rows.groupBy(F.col(cell_col).alias("cell"), F.col(time).alias("time")).agg(
         F.sum(F.col(status).cast("double")).alias("_d"), F.sum(F.exp("_f")).alias("_a0")
     )

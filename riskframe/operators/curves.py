@@ -90,20 +90,17 @@ def step_lookup(
 ) -> DataFrame:
     """Value of a right-continuous step curve at each point: the row with the greatest x <= point.
 
-    ``curve`` and ``points`` are small per-group tables (distinct times and
-    requested points); the lookup is an equi-join on the group followed by a
-    max_by aggregate.  Points before the first x get ``default``.
+    Curve and points are merged in order of x, and each point takes the last
+    curve row before it; no pairs are formed.  Points before the first x get
+    ``default``.
     """
-    c = curve.select(*by, F.col(curve_x).alias("_x"), *values)
-    p = points.select(*by, F.col(point).alias("_p")).distinct()
-    paired = p.join(c, on=by, how="left") if by else p.crossJoin(c)
-    joined = paired.where(F.col("_x").isNull() | (F.col("_x") <= F.col("_p")))
-    picked = joined.groupBy(*by, "_p").agg(
-        *[F.max_by(F.col(v), F.col("_x")).alias(v) for v in values]
-    )
+    known = F.struct(*values)
+    c = curve.select(*by, F.col(curve_x).cast("double").alias("_x"), F.lit(0).alias("_ask"), known.alias("_v"))
+    p = points.select(*by, F.col(point).cast("double").alias("_x"), F.lit(1).alias("_ask"), F.lit(None).cast(c.schema["_v"].dataType).alias("_v"))
+    before = Window.partitionBy(*by).orderBy("_x", "_ask").rowsBetween(Window.unboundedPreceding, 0)
+    merged = c.union(p.distinct()).withColumn("_v", F.last("_v", ignorenulls=True).over(before)).where("_ask = 1")
     dflt = default if isinstance(default, Column) else F.lit(default)
-    out = p.join(picked, on=[*by, "_p"], how="left")
-    return out.select(*by, F.col("_p").alias(point), *[F.coalesce(F.col(v), dflt).alias(v) for v in values])
+    return merged.select(*by, F.col("_x").alias(point), *[F.coalesce(F.col("_v")[v], dflt).alias(v) for v in values])
 
 
 def linear_quantile(df: DataFrame, by: list[str], value: str, p: float = 0.5, name: str = "q") -> DataFrame:

@@ -331,7 +331,10 @@ def chimerge_bins(
                 )
             )
         if len(ranged):
-            parts.append(chimerge_histogram(ranged, max_bins=max_bins, min_share=min_share))
+            merged = chimerge_histogram(ranged, max_bins=max_bins, min_share=min_share)
+            # The least value may be a cut itself; the lowest bin is open below all the same.
+            merged.loc[merged["bin"] == merged["bin"].min(), "lo"] = None
+            parts.append(merged)
         res = pd.concat(parts, ignore_index=True)
         res.insert(0, "feature", feature)
         res["lo"] = res["lo"].astype("float64")

@@ -1,8 +1,8 @@
 """Cross-validation, benchmarks and per-dataset fits of survival learners.
 
-Every (task, fold) is one cell of the boosting engine: a training row is
-copied once per fold it trains (k - 1 times), so all folds of all tasks
-advance together in one aggregate per boosting step.  Independent learners
+Every (task, fold) is one cell of the boosting engine.  A row is held once,
+with the names of the folds it trains, and all folds of all tasks advance
+together.  Missing values are filled within each cell, from its training rows.  Independent learners
 run as concurrent Spark jobs.  Test rows are scored by their own fold's cell.
 """
 
@@ -25,6 +25,8 @@ from riskframe.session import new_job_dir
 from riskframe.sources.tables import read_table
 
 CV_SEED = 20210314
+#: Times at which predicted curves are compared, so that they grow with the rows alone.
+GRID_POINTS = 50
 LEARNER_SPECS = {
     "boost_cox": BoostSpec(family="cox"),
     "boost_weibull": BoostSpec(family="weibull"),
@@ -74,11 +76,9 @@ def with_folds(rows: DataFrame, k: int, seed: int = CV_SEED) -> DataFrame:
 
 
 def training_cells(rows: DataFrame, k: int) -> DataFrame:
-    """Each row once per fold it trains: cell = task|test fold."""
+    """Each row with the cells it trains, one per other fold: task|test fold."""
     others = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col("fold"))
-    return rows.select("*", F.explode(others).alias("_test_fold")).select(
-        "*", F.concat_ws("|", "task", F.col("_test_fold").cast("string")).alias("cell")
-    ).drop("_test_fold")
+    return rows.withColumn("cell", F.transform(others, lambda f: F.concat_ws("|", "task", f.cast("string"))))
 
 
 def test_cells(rows: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def cv_predictions(task: Task, k: int, learners: list[str], seed: int = CV_SEED,
 
     def run(learner: str):
         if learner == "kaplan_meier":
-            return learner, ("km", km_table(train.select("cell", "time", "status"), ["cell"]), None, None)
+            return learner, ("km", km_table(train.select(F.explode("cell").alias("cell"), "time", "status"), ["cell"]), None, None)
         spec = LEARNER_SPECS.get(learner)
         encoding = "codes" if spec is not None and spec.learner == "btree" else "onehot"
         feats = _encode(task, train, encoding)
@@ -129,10 +129,11 @@ def cv_predictions(task: Task, k: int, learners: list[str], seed: int = CV_SEED,
 
 
 def curves_at_grid(learner: str, fitted, test: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, curves) for integrated Brier: each test row's predicted survival at its cell's distinct times."""
+    """(rows, curves) for integrated Brier: each test row's predicted survival at ``GRID_POINTS`` quantiles of its cell's times."""
     scored, obj, feats, design = fitted
     rows = test.select("cell", "row_id", "time", "status")
-    grid = test.select("cell", F.col("time").alias("t")).distinct()
+    shares = [i / (GRID_POINTS - 1) for i in range(GRID_POINTS)]
+    grid = test.groupBy("cell").agg(F.array_distinct(F.percentile_approx("time", shares)).alias("t")).select("cell", F.explode("t").alias("t"))
     if learner == "kaplan_meier":
         s = step_lookup(obj.select("cell", "time", "surv"), grid, ["cell"], "time", ["surv"], "t", default=1.0)
         curves = rows.select("cell", "row_id").join(s, on="cell")

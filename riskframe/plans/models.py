@@ -34,17 +34,18 @@ def valid_cohort_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("v7", F.upper(F.trim("v7")))
 
 
-def complete_numeric_cells(spark: SparkSession, folder: str, dataset: str, split: str | None = "train") -> DataFrame:
-    """Complete numeric rows of one dataset, as a single boosting cell."""
+def dataset_cell(spark: SparkSession, folder: str, dataset: str, split: str | None = None) -> DataFrame:
+    """Valid rows of one dataset, or of one of its splits, as a single boosting cell."""
     rows = valid_cohort_rows(spark, folder).where(F.col("dataset") == dataset)
     if split:
         rows = rows.where(F.col("split") == split)
-    return rows.na.drop(subset=COHORT_NUMERIC).withColumn("cell", F.col("dataset"))
+    return rows.withColumn("cell", F.col("dataset"))
 
 
-def coefficient_table(model, cell: str, spark: SparkSession, with_aft_rows: bool = False) -> DataFrame:
+def coefficient_table(model, cell: str, spark: SparkSession, constants: bool = False) -> DataFrame:
+    """Coefficient per feature; with ``constants`` also the intercept and, for AFT families, sigma."""
     rows = [(f, c) for (cl, f, c) in model.coefficient_rows() if cl == cell]
-    if not with_aft_rows:
+    if not constants:
         rows = [(f, c) for f, c in rows if f not in ("intercept", "sigma")]
     return spark.createDataFrame(rows, "feature string, coef double")
 
@@ -54,28 +55,28 @@ def coefficient_table(model, cell: str, spark: SparkSession, with_aft_rows: bool
 
 
 def boost_linear_job(spark: SparkSession, folder: str, family: str) -> DataFrame:
-    design = complete_numeric_cells(spark, folder, FLAGSHIP_DATASET)
+    design = dataset_cell(spark, folder, FLAGSHIP_DATASET)
     model = fit_boosting(design, COHORT_NUMERIC, BoostSpec(family=family, learner="bols", mstop=100, nu=0.1))
-    return coefficient_table(model, FLAGSHIP_DATASET, spark, with_aft_rows=family != "cox")
+    return coefficient_table(model, FLAGSHIP_DATASET, spark, constants=family != "cox")
 
 
 def boost_cox_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Cox gradient boosting (100 steps, nu 0.1) on complete training rows of d1: coefficient per feature."""
+    """Cox gradient boosting (100 steps, nu 0.1) on all valid rows of d1: coefficient per feature."""
     return boost_linear_job(spark, folder, "cox")
 
 
 def boost_weibull_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Weibull AFT gradient boosting on d1 training rows: coefficients, intercept and scale."""
+    """Weibull AFT gradient boosting on all valid rows of d1: coefficients, intercept and scale."""
     return boost_linear_job(spark, folder, "weibull")
 
 
 def boost_loglogistic_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Log-logistic AFT gradient boosting on d1 training rows."""
+    """Log-logistic AFT gradient boosting on all valid rows of d1."""
     return boost_linear_job(spark, folder, "loglogistic")
 
 
 def boost_lognormal_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Log-normal AFT gradient boosting on d1 training rows."""
+    """Log-normal AFT gradient boosting on all valid rows of d1."""
     return boost_linear_job(spark, folder, "lognormal")
 
 
@@ -126,7 +127,7 @@ def cox_likelihood_boost_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_flagship_cox(spark: SparkSession, folder: str):
-    train = complete_numeric_cells(spark, folder, FLAGSHIP_DATASET)
+    train = dataset_cell(spark, folder, FLAGSHIP_DATASET, "train")
     model = fit_boosting(train, COHORT_NUMERIC, BoostSpec(family="cox"))
     return train, model
 
@@ -143,8 +144,8 @@ def predict_survival_job(spark: SparkSession, folder: str) -> DataFrame:
     """Survival of d1 test rows at 7, 30, 60, 120 and 240 days from the d1 Cox boosting fit and its Breslow baseline."""
     train, model = _fit_flagship_cox(spark, folder)
     baseline = breslow_baseline(model, train).select("time", "H0")
-    test = complete_numeric_cells(spark, folder, FLAGSHIP_DATASET, split="test")
-    scored = linear_predictor(test, coefficient_table(model, FLAGSHIP_DATASET, spark), "cox")
+    test = dataset_cell(spark, folder, FLAGSHIP_DATASET, "test")
+    scored = model.predict(test, out="lp")
     return cox_survival(scored, baseline, PREDICTION_TIMES)
 
 
@@ -209,6 +210,6 @@ def feature_filter_refit_job(spark: SparkSession, folder: str, top: int = 10) ->
     kept = [r["feature"] for r in table.where("kept").collect()]
     kept = [f for f in WIDE_FEATURES if f in set(kept)]
     design = wide.select(F.lit("d2").alias("cell"), "time", "status", *[F.col(f).cast("double") for f in kept])
-    model = fit_boosting(design.na.fill(0.0, subset=kept), kept, BoostSpec(family="cox"))
+    model = fit_boosting(design, kept, BoostSpec(family="cox"))
     model.coefficients(spark).write.mode("errorifexists").parquet(f"{out}/model")
     return table.select("feature", "importance", "kept")

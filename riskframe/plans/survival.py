@@ -21,7 +21,7 @@ from riskframe.session import new_job_dir
 from riskframe.sources.tables import read_table
 from riskframe.sources.text import COMMA, write_delimited
 
-UPLOAD_DEADLINE = "2021-01-21 00:00:00"  # uploads at or after this UTC instant are late
+UPLOAD_DEADLINE = "2021-01-21 00:00:00Z"  # uploads at or after this UTC instant are late
 HOLDOUT_SEED = 20210107
 FOLD_SEED = 20210121
 QUANTILE_PROBS = [0.1, 0.25, 0.5, 0.75, 0.9]

@@ -3,9 +3,8 @@
 Boosted survival models are tuned without one fit per configuration: every
 (fold, step length) pair is a cell of one boosting run, the run goes to the
 largest step count of the grid, and the model state is kept at every step
-count of the grid, so one pass scores the whole grid.  A training row is
-copied once per cell it trains, so the design grows by folds x step lengths,
-never by the number of step counts.
+count of the grid, so one pass scores the whole grid.  A row is held once, with
+the names of the cells it trains.
 
 Classifier tuning (class rebalancing inside nested cross-validation) fits
 one MLlib model per cell; cells run as concurrent Spark jobs.
@@ -29,7 +28,8 @@ from riskframe.operators.metrics import auc, concordance
 from riskframe.operators.sampling import kfold_assign
 from riskframe.operators.tuning import archive_mean, best_config, search_grid
 from riskframe.plans.credit import credit_label_table
-from riskframe.plans.evaluate import Task, _encode, cohort_task, icu_task
+from riskframe.operators.features import SurvivalFeatures
+from riskframe.plans.evaluate import Task, cohort_task, icu_task
 from riskframe.session import output_root
 from riskframe.sources.tables import read_table
 
@@ -39,9 +39,16 @@ INNER_SEED = 20210315
 ROW_TIE = ["AMT_INCOME_TOTAL", "DAYS_BIRTH", "DAYS_EMPLOYED", "CNT_CHILDREN"]
 
 
-def keyed_dir(spark: SparkSession, job: str, *parts) -> str:
-    """A folder fixed by the job and its inputs, so a rerun finds what an earlier run wrote."""
-    key = hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
+def keyed_dir(spark: SparkSession, job: str, folder: str, *parts) -> str:
+    """A folder fixed by the job, its settings and the files of ``folder``, so a rerun finds what an earlier run wrote."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    files = []
+    while found.hasNext():
+        f = found.next()
+        files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    key = hashlib.sha1("|".join([*sorted(files), *map(str, parts)]).encode()).hexdigest()[:16]
     return f"{output_root(spark)}/{job}/{key}"
 
 
@@ -66,17 +73,16 @@ def grid_scores(design: DataFrame, test: DataFrame, features: list[str], grid: l
                 prefix_cols: list[str] | None = None) -> DataFrame:
     """Concordance of every configuration on every prefix (fold) at once.
 
-    ``design`` and ``test`` carry a ``prefix`` column naming the fold a row
-    trains or tests.  Cells are prefix x step length; the run keeps the state
+    ``design`` has an array ``prefix`` of the folds a row trains, ``test`` the
+    fold it tests.  Cells are prefix x step length; the run keeps the state
     at each step count of the grid.  Output: prefix, mstop, nu, cindex.
     """
     nus = sorted({g["nu"] for g in grid})
     stops = sorted({g["mstop"] for g in grid})
     nu_idx = F.array(*[F.lit(i) for i in range(len(nus))])
-    train = design.select("*", F.explode(nu_idx).alias("nu_index")).withColumn(
-        "cell", F.concat_ws("#", "prefix", F.col("nu_index").cast("string"))
-    )
-    cells = [r[0] for r in train.select("cell").distinct().collect()]
+    per_nu = F.transform("prefix", lambda f: F.transform(nu_idx, lambda i: F.concat_ws("#", f, i.cast("string"))))
+    train = design.withColumn("cell", F.flatten(per_nu))
+    cells = [r[0] for r in train.select(F.explode("cell")).distinct().collect()]
     rates = {c: nus[int(c.rsplit("#", 1)[1])] for c in cells}
     model = fit_boosting(train, features, BoostSpec(family=family), mstop=max(stops), nu=rates,
                          snapshot_steps=stops)
@@ -95,24 +101,21 @@ def grid_scores(design: DataFrame, test: DataFrame, features: list[str], grid: l
     return c.select("prefix", F.col("mstop").cast("int"), nu_col.alias("nu"), "cindex")
 
 
-def _design(task: Task, train: DataFrame, test: DataFrame):
-    """Encoded training and test rows (row_id, prefix, time, status, features), fitted on the training rows."""
-    feats = _encode(task, train.withColumn("cell", F.col("prefix")))
-    keep = ["row_id", "prefix", "time", "status"]
-
-    def encode(df: DataFrame) -> DataFrame:
-        out = feats.transform(df.withColumn("cell", F.col("prefix")))
-        return out.withColumnRenamed("cell", "prefix").select(*keep, *feats.feature_names)
+def cross_scores(task: Task, rows: DataFrame, grid: list[dict], k: int, seed: int) -> DataFrame:
+    """Mean concordance of every configuration over k folds of ``rows``: mstop, nu, score."""
+    folded = kfold_assign(rows, ["task"], k, seed)
+    others = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col("fold"))
+    feats = SurvivalFeatures(task.numeric, task.factors, keep=["prefix", "time", "status"]).fit(rows)
+    train = feats.transform(folded.withColumn("prefix", F.transform(others, lambda f: f.cast("string"))))
+    test = feats.transform(folded.withColumn("prefix", F.col("fold").cast("string")))
+    return grid_scores(train, test, feats.feature_names, grid).groupBy("mstop", "nu").agg(F.avg("cindex").alias("score"))
 
-    return encode(train), encode(test), feats.feature_names
 
-
-def _copies(rows: DataFrame, fold: str, k: int, prefix: F.Column, test: bool) -> DataFrame:
-    """Training copies (one per other fold) or test rows, with ``prefix`` naming the held-out fold."""
-    if test:
-        return rows.withColumn("_held", F.col(fold)).withColumn("prefix", prefix).drop("_held")
-    others = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col(fold))
-    return rows.select("*", F.explode(others).alias("_held")).withColumn("prefix", prefix).drop("_held")
+def refit(task: Task, train: DataFrame, mstop: int, nu: float):
+    """Cox boosting of one configuration on all of ``train``: the encoder and the model, whose cell is ``all``."""
+    feats = SurvivalFeatures(task.numeric, task.factors, keep=["cell", "time", "status"]).fit(train)
+    design = feats.transform(train.withColumn("cell", F.lit("all")))
+    return feats, fit_boosting(design, feats.feature_names, BoostSpec(family="cox"), mstop=mstop, nu=nu)
 
 
 def d1_task(spark: SparkSession, folder: str) -> Task:
@@ -124,59 +127,27 @@ def nested_boost_tuning(spark: SparkSession, folder: str, task: Task, out: str,
                         resolution: int = 5) -> DataFrame:
     """Archive of nested tuning of Cox boosting: outer_fold, mstop, nu, inner_score, selected, outer_score.
 
-    Outer folds already in ``out`` are read back, not refitted.
+    Outer folds run side by side on their own training rows, and each is written
+    to ``out`` as it ends.  Folds already there are read back, not refitted.
     """
     grid = boost_grid(spark, folder, "boost_cox", resolution)
-    done = {o for o in range(1, k_outer + 1) if _exists(spark, f"{out}/outer_fold={o}/_SUCCESS")}
-    todo = [o for o in range(1, k_outer + 1) if o not in done]
-    if todo:
-        rows = kfold_assign(task.rows, ["task"], k_outer, OUTER_SEED).withColumnRenamed("fold", "outer")
-        rows = rows.cache()
-        # Each outer training part gets its own inner folds.
-        parts = rows.select("*", F.explode(F.filter(F.sequence(F.lit(1), F.lit(k_outer)),
-                                                      lambda f: f != F.col("outer"))).alias("o"))
-        parts = parts.where(F.col("o").isin(todo))
-        inner = kfold_assign(parts.withColumn("_grp", F.col("o").cast("string")), ["_grp"], k_inner, INNER_SEED)
-        inner = inner.withColumnRenamed("fold", "inner").drop("_grp")
-        prefix = F.concat_ws("|", F.col("o").cast("string"), F.col("_held").cast("string"))
-        train = _copies(inner, "inner", k_inner, prefix, test=False)
-        test = _copies(inner, "inner", k_inner, prefix, test=True)
-        d_train, d_test, features = _design(task, train, test)
-        scores = grid_scores(d_train, d_test, features, grid)
-        inner_scores = scores.select(
-            F.split("prefix", r"\|").getItem(0).cast("int").alias("outer_fold"), "mstop", "nu", "cindex"
-        ).groupBy("outer_fold", "mstop", "nu").agg(F.avg("cindex").alias("inner_score")).collect()
-        by_outer: dict[int, list] = {}
-        for r in inner_scores:
-            by_outer.setdefault(r["outer_fold"], []).append(r)
-        winners = {}
-        for o, rs in by_outer.items():
-            valid = [r for r in rs if r["inner_score"] is not None]
-            w = sorted(valid, key=lambda r: (-r["inner_score"], r["mstop"], r["nu"]))[0]
-            winners[o] = (w["mstop"], w["nu"])
-        # Refit each outer fold's winner on its outer training part; score its outer test fold.
-        o_prefix = F.col("_held").cast("string")
-        o_train = _copies(rows, "outer", k_outer, o_prefix, test=False).where(F.col("prefix").isin([str(o) for o in todo]))
-        o_test = _copies(rows, "outer", k_outer, o_prefix, test=True).where(F.col("prefix").isin([str(o) for o in todo]))
-        od_train, od_test, ofeat = _design(task, o_train, o_test)
-        refit = fit_boosting(od_train.withColumn("cell", F.col("prefix")), ofeat, BoostSpec(family="cox"),
-                             mstop={str(o): winners[o][0] for o in todo}, nu={str(o): winners[o][1] for o in todo})
-        outer = concordance(refit.risk(od_test.withColumn("cell", F.col("prefix"))), ["prefix"], risk="risk").collect()
-        outer_scores = {int(r["prefix"]): r["cindex"] for r in outer}
-        archive_rows = []
-        for o in todo:
-            for r in by_outer.get(o, []):
-                sel = (r["mstop"], r["nu"]) == winners[o]
-                archive_rows.append((o, int(r["mstop"]), float(r["nu"]), r["inner_score"], sel,
-                                     outer_scores.get(o) if sel else None))
-        table = spark.createDataFrame(
-            archive_rows, "outer_fold int, mstop int, nu double, inner_score double, selected boolean, outer_score double"
-        )
-        for o in todo:
-            table.where(F.col("outer_fold") == o).drop("outer_fold").coalesce(1).write.mode("overwrite").parquet(
-                f"{out}/outer_fold={o}"
-            )
-        rows.unpersist()
+    rows = kfold_assign(task.rows, ["task"], k_outer, OUTER_SEED).withColumnRenamed("fold", "outer").persist()
+
+    def tune(fold: int) -> None:
+        train, test = rows.where(F.col("outer") != fold).drop("outer"), rows.where(F.col("outer") == fold)
+        scores = cross_scores(task, train, grid, k_inner, INNER_SEED).collect()
+        best = min((r for r in scores if r["score"] is not None), key=lambda r: (-r["score"], r["mstop"], r["nu"]))
+        feats, model = refit(task, train, best["mstop"], best["nu"])
+        held_out = model.risk(feats.transform(test.withColumn("cell", F.lit("all"))))
+        outer = concordance(held_out, ["cell"], risk="risk").first()["cindex"]
+        archive = [(int(r["mstop"]), float(r["nu"]), r["score"], r == best, outer if r == best else None) for r in scores]
+        table = spark.createDataFrame(archive, "mstop int, nu double, inner_score double, selected boolean, outer_score double")
+        table.coalesce(1).write.mode("overwrite").parquet(f"{out}/outer_fold={fold}")
+
+    todo = [o for o in range(1, k_outer + 1) if not _exists(spark, f"{out}/outer_fold={o}/_SUCCESS")]
+    with ThreadPoolExecutor(max_workers=k_outer) as pool:
+        list(pool.map(tune, todo))
+    rows.unpersist()
     archive = spark.read.parquet(out)
     return archive.select(F.col("outer_fold").cast("int"), "mstop", "nu", "inner_score", "selected", "outer_score")
 
@@ -214,11 +185,7 @@ def grid_tune_job(spark: SparkSession, folder: str, k: int = 3, resolution: int
     """Three-fold grid search of Cox boosting on d1; the winner is refitted on all rows and stored."""
     task = d1_task(spark, folder)
     grid = boost_grid(spark, folder, "boost_cox", resolution)
-    rows = kfold_assign(task.rows, ["task"], k, OUTER_SEED).cache()
-    prefix = F.col("_held").cast("string")
-    d_train, d_test, features = _design(task, _copies(rows, "fold", k, prefix, False),
-                                        _copies(rows, "fold", k, prefix, True))
-    scores = grid_scores(d_train, d_test, features, grid).groupBy("mstop", "nu").agg(F.avg("cindex").alias("score"))
+    scores = cross_scores(task, task.rows, grid, k, OUTER_SEED)
     ids = spark.createDataFrame(grid).select(F.col("config_id").cast("int"), F.col("mstop").cast("int"), "nu")
     archive = ids.join(scores, on=["mstop", "nu"], how="left")
     win = best_config(archive.withColumn("_one", F.lit(1)), maximise=True, fold="_one").first()
@@ -226,12 +193,8 @@ def grid_tune_job(spark: SparkSession, folder: str, k: int = 3, resolution: int
     result = archive.select("config_id", "score", (F.col("config_id") == F.lit(win["config_id"])).alias("selected"))
     result.write.mode("overwrite").parquet(f"{out}/archive")
     chosen = next(g for g in grid if g["config_id"] == win["config_id"])
-    all_rows = task.rows.withColumn("prefix", F.lit("all"))
-    d_all, _, feats_all = _design(task, all_rows, all_rows.limit(0))
-    model = fit_boosting(d_all.withColumn("cell", F.col("prefix")), feats_all, BoostSpec(family="cox"),
-                         mstop=chosen["mstop"], nu=chosen["nu"])
+    _, model = refit(task, task.rows, chosen["mstop"], chosen["nu"])
     model.coefficients(spark).write.mode("overwrite").parquet(f"{out}/model")
-    rows.unpersist()
     return spark.read.parquet(f"{out}/archive").select("config_id", "score", "selected")
 
 

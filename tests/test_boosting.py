@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators import blocks
 from riskframe.operators.boosting import BoostSpec, fit_boosting, fit_likelihood_boost
 
 
@@ -86,13 +89,79 @@ def test_snapshots_equal_shorter_runs(design):
     assert np.allclose(long.snapshots[("only", 3)].beta, short.cells["only"].beta)
 
 
+def aft_loglik(family, z, d, sigma):
+    """Censored log-likelihood straight from the densities and tails."""
+    density = {
+        "weibull": lambda: z - np.exp(z), "loglogistic": lambda: z - 2 * np.log1p(np.exp(z)),
+        "lognormal": lambda: -0.5 * z * z - 0.5 * math.log(2 * math.pi),
+    }[family]()
+    tail = {
+        "weibull": lambda: -np.exp(z), "loglogistic": lambda: -np.log1p(np.exp(z)),
+        "lognormal": lambda: np.log([0.5 * math.erfc(v / math.sqrt(2)) for v in z]),
+    }[family]()
+    return float(np.sum(d * (density - math.log(sigma)) + (1 - d) * tail))
+
+
+def maximise(f, low, high):
+    """Golden-section search of a function with one peak."""
+    ratio = (math.sqrt(5) - 1) / 2
+    for _ in range(80):
+        a, b = high - ratio * (high - low), low + ratio * (high - low)
+        low, high = (a, high) if f(a) < f(b) else (low, b)
+    return (low + high) / 2
+
+
+def numpy_aft_boost(family, X, time, status, mstop, nu):
+    t, beta = np.log(time), np.zeros(X.shape[1])
+    best_sigma = lambda f: math.exp(maximise(lambda s: aft_loglik(family, (t - f) / math.exp(s), status, math.exp(s)), -4, 3))
+    intercept = maximise(lambda m: aft_loglik(family, (t - m) / best_sigma(m), status, best_sigma(m)), t.min(), t.max() + 3)
+    sigma = best_sigma(intercept)
+    for _ in range(mstop):
+        f = intercept + X @ beta
+        slope = lambda h: np.array([aft_loglik(family, np.array([(ti - fi - h) / sigma]), np.array([di]), sigma) for ti, fi, di in zip(t, f, status)])
+        u = (slope(1e-5) - slope(-1e-5)) / 2e-5
+        centred = X - X.mean(axis=0)
+        b = centred.T @ u / (centred**2).sum(axis=0)
+        j = int(np.argmax(b**2 * (centred**2).sum(axis=0)))
+        beta[j] += nu * b[j]
+        intercept += nu * (u.mean() - b[j] * X[:, j].mean())
+        sigma = best_sigma(intercept + X @ beta)
+    return intercept, beta, sigma
+
+
 @pytest.mark.parametrize("family", ["weibull", "loglogistic", "lognormal"])
-def test_aft_families_recover_direction(design, family):
+def test_aft_boosting_matches_numpy(design, family):
+    df, X, time, status = design
+    model = fit_boosting(df, ["x1", "x2", "x3"], BoostSpec(family=family, mstop=12, nu=0.3), snapshot_steps=[3])
+    for steps, got in ((3, model.snapshots["only", 3]), (12, model.cells["only"])):
+        intercept, beta, sigma = numpy_aft_boost(family, X, time, status, steps, 0.3)
+        assert np.allclose(got.beta, beta, atol=1e-4) and got.sigma == pytest.approx(sigma, abs=1e-4)
+        assert got.intercept == pytest.approx(intercept, abs=1e-4)
+
+
+def test_times_may_span_blocks(design, monkeypatch):
+    """Many small blocks, with ties across their borders, give what one block gives."""
     df, *_ = design
-    model = fit_boosting(df, ["x1", "x2", "x3"], BoostSpec(family=family, mstop=40, nu=0.2))
-    m = model.cells["only"]
-    # Larger x1 means shorter life, so its AFT coefficient is negative.
-    assert m.beta[0] < 0 and m.sigma > 0
+    tied = df.withColumn("time", F.ceil(F.col("time") / 8).cast("double"))
+    fits = []
+    for size in (blocks.BLOCK_BYTES, 500):
+        monkeypatch.setattr(blocks, "BLOCK_BYTES", size)
+        linear = fit_boosting(tied, ["x1", "x2", "x3"], BoostSpec(mstop=4)).cells["only"]
+        stumps = fit_boosting(tied, ["x1", "x2", "x3"], BoostSpec(learner="btree", mstop=4, bins=6)).cells["only"]
+        newton = fit_likelihood_boost(tied, ["x1", "x2", "x3"], stepno=4).cells["only"]
+        fits.append(np.concatenate([linear.beta, [linear.intercept], stumps.tables.ravel(), newton.beta]))
+    assert np.allclose(*fits, atol=1e-9) and np.abs(fits[0]).max() > 0.01
+
+
+def test_held_out_values_do_not_reach_a_fit(design):
+    """Gaps are filled from a cell's own rows: changing the others changes nothing."""
+    df, *_ = design
+    rows = df.withColumn("x1", F.when(F.col("x2") > 0.8, None).otherwise(F.col("x1"))).withColumn("held", F.col("x3") > 0.5)
+    cells = F.when(F.col("held"), F.array(F.lit("all"))).otherwise(F.array(F.lit("all"), F.lit("train")))
+    changed = rows.withColumn("x1", F.when(F.col("held"), F.lit(50.0)).otherwise(F.col("x1")))
+    one, two = (fit_boosting(r.withColumn("cell", cells), ["x1", "x2"], BoostSpec(mstop=5)).cells for r in (rows, changed))
+    assert np.allclose(one["train"].beta, two["train"].beta) and np.allclose(one["train"].fill, two["train"].fill)
+    assert not np.allclose(one["all"].fill, two["all"].fill)
 
 
 def test_likelihood_boost_selects_signal(design):
