@@ -169,7 +169,7 @@ def _skip(stream: io.BufferedReader, length: int) -> None:
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Each task writes files under names of its own; a commit makes those of the winning tasks visible."""
+    """Gzip members, one per record, in files of each task's own; a commit makes those of the winning tasks visible."""
 
     def __init__(self, path: str):
         self.path = path
@@ -184,9 +184,9 @@ class WarcWriter(DataSourceArrowWriter):
                 if out is None or out.tell() > FILE_BYTES:
                     if out:
                         out.close()
-                    done.names.append(f"{uuid.uuid4().hex}.warc")
-                    out = system.open_output_stream(f"{root}/_{done.names[-1]}")
-                out.write(self.record(row))
+                    done.names.append(f"{uuid.uuid4().hex}.warc.gz")
+                    out = system.open_output_stream(f"{root}/_{done.names[-1]}", compression=None)
+                out.write(gzip.compress(self.record(row), 6))
         if out:
             out.close()
         return done
