@@ -94,10 +94,12 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], false_reject
     urls = pages.where("url != ''").groupBy("url").agg(F.count("*").alias("pages"))
     held = F.pmod(F.xxhash64("url", F.lit("held out")), F.lit(5)) == 0
     urls = stored(urls.select("url", "pages", verdict.alias("verdict"), held.alias("held")), "urls")
+    # Splitting a url into grams is much work for few bytes, so it is spread over as many tasks as a shuffle.
+    spread = urls.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "url")
     counted = lambda kind: F.when((F.col("verdict") == kind) & ~F.col("held"), F.col("pages")).otherwise(0)
-    seen = urls.select(F.explode(grams(F.col("url"))).alias("gram"), counted("allow").alias("good"), counted("block").alias("bad"))
+    seen = spread.select(F.explode(grams(F.col("url"))).alias("gram"), counted("allow").alias("good"), counted("block").alias("bad"))
     weights = gram_weights(stored(seen.groupBy("gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "grams"))
-    parts = urls.select("url", F.explode(grams(F.col("url"))).alias("gram")).join(weights, "gram")
+    parts = spread.select("url", F.explode(grams(F.col("url"))).alias("gram")).hint("merge").join(weights, "gram")
     scores = stored(parts.groupBy("url").agg((F.sum("weight") / F.count("*")).alias("score")), "scores")
     example = lambda kind, held: (F.col("verdict") == kind) & (F.col("held") == held)
     bound = lambda kind, share: F.percentile_approx(F.when(example(kind, True), F.col("score")), share, 10_000)
