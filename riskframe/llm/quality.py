@@ -73,9 +73,9 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, held: np.nda
     """Coefficients of both views and of their combination.
 
     ``label`` is 1, 0 or -1 for unknown.  In each round a view labels the
-    unknown rows it is most confident of (at most ``share`` of them per class,
-    and only beyond probability ``sure``) for the other view, which then learns
-    from them with half weight.  Rows marked ``held`` take no part in that: on
+    unknown rows it is most confident of (at most ``share`` of them, only beyond
+    probability ``sure``, and in the classes' proportion among the labels) for the
+    other view, which then learns from them with half weight.  Rows marked ``held`` take no part in that: on
     them, a logistic regression calibrates the two views and weighs them.
     """
     known, pool = np.flatnonzero((label >= 0) & ~held), np.flatnonzero(label < 0)
@@ -90,11 +90,13 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, held: np.nda
         for i, side in enumerate(sides):
             free = pool[given[1 - i][pool] < 0]
             chance = sigmoid(predict(side[free], views[i]))
-            most = int(share * len(pool))
             order = np.argsort(chance, kind="stable")
-            for value, picked in ((0, order[:most]), (1, order[::-1][:most])):
-                confident = picked[(chance[picked] if value else 1 - chance[picked]) >= sure]
-                given[1 - i][free[confident]] = value
+            ends = (order[1 - chance[order] >= sure], order[::-1][chance[order[::-1]] >= sure])
+            # Both classes in the proportion of the known labels, or the pseudo-labels would shift the other view.
+            rates = (1 - label[known].mean(), label[known].mean())
+            most = min(share * len(pool), *(len(end) / max(rate, 1e-9) for end, rate in zip(ends, rates)))
+            for value in (0, 1):
+                given[1 - i][free[ends[value][: int(most * rates[value])]]] = value
     seen = np.flatnonzero((label >= 0) & held)
     combined = fit_logistic(_opinions(tuple(views), text[seen], page[seen]), label[seen].astype(float), ridge=0.1)
     return tuple(views), combined
