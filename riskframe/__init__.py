@@ -6,7 +6,7 @@ The package is organised by role:
 * ``functions`` Column-expression helpers (seeded uniforms, normal tails, names),
 * ``operators`` DataFrame-to-DataFrame operators and fitted models,
 * ``plans``     whole jobs that chain operators over the input tables,
-* ``streaming`` incremental ingestion of prediction uploads.
+* ``llm``       preparation of text corpora for language-model training.
 
 Every operator takes and returns DataFrames; nothing subject-sized passes
 through the driver.  Fitted models hold only model-sized state

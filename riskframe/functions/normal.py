@@ -37,10 +37,6 @@ def _erfc_nonneg(x: Column) -> Column:
     return t * F.exp(-x * x + poly)
 
 
-def normal_pdf(z: Column) -> Column:
-    return F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2.0 * math.pi))
-
-
 def normal_upper_tail(z: Column) -> Column:
     """1 - Phi(z), accurate in both tails."""
     a = F.abs(z) / F.lit(math.sqrt(2.0))
@@ -50,20 +46,3 @@ def normal_upper_tail(z: Column) -> Column:
 
 def normal_cdf(z: Column) -> Column:
     return F.lit(1.0) - normal_upper_tail(z)
-
-
-def normal_cdf_py(z: float) -> float:
-    """Plain-Python Phi used for small driver-side tables (kernel constants)."""
-    return 0.5 * math.erfc(-z / math.sqrt(2.0))
-
-
-def normal_quantile_py(p: float) -> float:
-    """Inverse Phi by bisection on ``math.erfc``; used for a handful of constants."""
-    lo, hi = -40.0, 40.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if normal_cdf_py(mid) < p:
-            lo = mid
-        else:
-            hi = mid
-    return 0.5 * (lo + hi)

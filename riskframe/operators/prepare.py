@@ -42,16 +42,6 @@ def entity_label(history: DataFrame, id_col: str = "ID") -> DataFrame:
     )
 
 
-def earliest_record(history: DataFrame, id_col: str = "ID") -> DataFrame:
-    """Rows at each entity's least month, ties kept (grouped min joined back)."""
-    first = history.groupBy(id_col).agg(F.min("MONTHS_BALANCE").alias("_first"))
-    return (
-        history.join(first, on=id_col)
-        .where(F.col("MONTHS_BALANCE") == F.col("_first"))
-        .drop("_first")
-    )
-
-
 def is_missing(col: str, dtype: T.DataType) -> Column:
     """NULL, or NaN for floating columns."""
     c = F.col(col)
@@ -66,17 +56,6 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
     return df.na.drop(how="any", subset=cols)
 
 
-def cast_like(df: DataFrame, reference: T.StructType) -> DataFrame:
-    """Cast the columns ``df`` shares with ``reference`` to the reference types."""
-    types = {f.name: f.dataType for f in reference.fields}
-    return df.select(
-        *[
-            F.col(c).cast(types[c]).alias(c) if c in types and df.schema[c].dataType != types[c] else F.col(c)
-            for c in df.columns
-        ]
-    )
-
-
 class InvalidTaskRows(ValueError):
     """Raised when a fit would see rows with unusable time or status."""
 

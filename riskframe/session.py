@@ -52,9 +52,3 @@ def output_root(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never overwrite each other."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

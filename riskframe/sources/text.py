@@ -168,14 +168,16 @@ def import_delimited(
 
 def import_named_files(
     spark: SparkSession, folder: str, schema: T.StructType, name_col: str, out: str,
-    dialect: Dialect = COMMA, extension: str = "csv",
+    dialect: Dialect = COMMA, extension: str = "csv", prefix: str = "",
 ) -> ScanResult:
     """Import every ``*.<extension>`` file of ``folder``; ``name_col`` is the file name without its last extension.
 
+    A ``prefix`` that all file names share is taken off; one is needed where a
+    name could begin with ``_`` or ``.``, as Spark passes over such files.
     Files of other kinds in the folder are ignored.  A file whose header does
     not name the schema's columns fails the import.
     """
-    res = import_delimited(spark, folder, schema, out, dialect, glob=f"*.{extension}", with_file_name=True)
-    stem = F.regexp_replace(F.col(FILE_NAME), r"\.[^.]*$", "")
+    res = import_delimited(spark, folder, schema, out, dialect, glob=f"{prefix}*.{extension}", with_file_name=True)
+    stem = F.substring(F.regexp_replace(F.col(FILE_NAME), r"\.[^.]*$", ""), len(prefix) + 1, 1 << 20)
     rows = res.rows.select(stem.alias(name_col), *[f.name for f in schema.fields])
     return ScanResult(rows=rows, rejected=res.rejected)
