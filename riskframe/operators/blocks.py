@@ -31,7 +31,7 @@ class Block:
     gaps: np.ndarray  # features with missing values here
     missing: np.ndarray  # rows x gaps, 1 where missing
     member: np.ndarray  # rows x cells, 1 where the row trains the cell
-    bins: np.ndarray | None  # rows x features; the last bin is for missing values
+    bins: np.ndarray | None  # rows x features; -1, and so the last of a table, for missing values
 
     def __post_init__(self):
         _, self.first, inverse, counts = np.unique(self.time, return_index=True, return_inverse=True, return_counts=True)
@@ -51,7 +51,7 @@ class Block:
     def histogram(self, u: np.ndarray, bins: int) -> np.ndarray:
         """Cells x features x (bins, then missing): sums of u."""
         p = self.x.shape[1]
-        flat = (self.bins + np.arange(p) * (bins + 1)).ravel()
+        flat = (np.where(self.bins < 0, bins, self.bins) + np.arange(p) * (bins + 1)).ravel()
         return np.stack([np.bincount(flat, np.repeat(v, p), p * (bins + 1)).reshape(p, bins + 1) for v in u.T])
 
 

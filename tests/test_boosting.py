@@ -180,3 +180,14 @@ def test_stumps_rank_risk(design, spark):
     scored = model.risk(df)
     c = concordance(scored.withColumn("g", F.lit(1)), ["g"], risk="risk").first()["cindex"]
     assert c > 0.6
+
+
+def test_stumps_take_missing_values_as_the_mean(design):
+    df, *_ = design
+    gaps = df.withColumn("x1", F.when(F.col("x2") < 0.8, F.col("x1")))
+    mean = gaps.agg(F.avg("x1")).first()[0]
+    spec = BoostSpec(learner="btree", mstop=4, bins=6)
+    model = fit_boosting(gaps, ["x1", "x2"], spec)
+    assert model.cells["only"].fill[0] == pytest.approx(mean) and np.abs(model.cells["only"].tables).max() > 0
+    risks = [{r.risk for r in model.risk(d).where("x2 >= 0.8 and x2 < 0.9").collect()} for d in (gaps, gaps.na.fill(mean, ["x1"]))]
+    assert risks[0] == risks[1]
