@@ -20,6 +20,8 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 #: Ranks are counted within (length, bucket) cells of about this many pieces, so that no common length fills one task.
 CELL_ROWS = 500
+#: Pieces handed to Spark at a time: they are in memory four times over on the way, as rows, frame and Arrow on both sides.
+FRAME_ROWS = 1_000
 
 
 @lru_cache(maxsize=2)
@@ -68,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 1024, end_i
                 ids.append(end_id)
                 total, data = len(ids), ids.tobytes()
                 rows += [(doc_id, at, min(window, total - at), total, data[4 * at:4 * (at + window)]) for at in range(0, total, window)]
-                if len(rows) > 20_000:
+                if len(rows) >= FRAME_ROWS:
                     yield _frame(rows)
                     rows = []
             yield _frame(rows)
