@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.boosting import BoostSpec, breslow_baseline, fit_boosting, fit_likelihood_boost
 from riskframe.operators.curves import valid_survival_rows
 from riskframe.operators.features import SurvivalFeatures
+from riskframe.operators.forest import survival_forest_importance
 from riskframe.operators.metrics import concordance
 from riskframe.operators.predict import cox_survival, linear_predictor, weibull_surv
 from riskframe.session import new_job_dir
@@ -190,15 +191,13 @@ def importance_filter_job(spark: SparkSession, folder: str, keep_share: float =
 
 
 def feature_filter_refit_job(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
-    """Rank the wide table's measurements by the log-rank score statistic, keep the ``top`` strongest
+    """Rank the wide table's measurements by a survival forest's importance, keep the ``top`` strongest
     (ties to the lower feature number) and refit Cox boosting on them; writes the importance table and
     the refitted coefficients, returns the importance table."""
     from pyspark.sql import Window
 
-    from riskframe.operators.importance import logrank_importance
-
-    wide = valid_survival_rows(read_table(spark, folder, "expression_wide"), min_time=0.0, strict=True)
-    imp = logrank_importance(wide, WIDE_FEATURES)
+    wide = wide_rows(spark, folder)
+    imp = survival_forest_importance(wide, WIDE_FEATURES)
     number = F.regexp_extract("feature", r"(\d+)$", 1).cast("int")
     # One row per feature: the ranking window runs over a table of len(WIDE_FEATURES) rows.
     order = Window.orderBy(F.col("importance").desc_nulls_last(), number.asc())
@@ -213,3 +212,8 @@ def feature_filter_refit_job(spark: SparkSession, folder: str, top: int = 10) ->
     model = fit_boosting(design, kept, BoostSpec(family="cox"))
     model.coefficients(spark).write.mode("errorifexists").parquet(f"{out}/model")
     return table.select("feature", "importance", "kept")
+
+
+def survival_forest_importance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each of the wide table's measurements in a random survival forest of 50 trees."""
+    return survival_forest_importance(wide_rows(spark, folder), WIDE_FEATURES)
