@@ -2,25 +2,31 @@
 
 A block is one partition: the features of its rows (one copy of each row) and
 which fits each row trains.  All fits advance together as matrix products.
-Risk sets reach across blocks: a first pass returns each block's sums of
-exp(f), the driver adds up those of later blocks, and a second pass uses the
+Risk sets reach across blocks: a first pass gives each block's sums of
+exp(f), those of later blocks are added up, and a second pass uses the
 totals.  Rows of one time may span blocks, so a block also reports the sums at
 its last time, and the events at its first.
+
+A fit of hundreds of steps is one Spark job: the tasks of a barrier stage run
+side by side, hand each other their sums and all take the same steps.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import pickle
+from base64 import b64decode, b64encode
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 32 << 20
+#: Size that a block aims at; blocks grow beyond it once every core has one.
+BLOCK_BYTES = 8 << 20
 
 
 @dataclass
@@ -92,56 +98,73 @@ def aft_slopes(family: str, z: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, n
     return -d * z - (1 - d) * h, -d - (1 - d) * h * (h - z)
 
 
-class SortedBlocks:
-    """The blocks of a design, kept while a ``with`` statement runs, and sums over them for every cell."""
-
-    def __init__(self, design: DataFrame, features: list[str], cell_col: str, time: str, status: str, cuts: list[list[float]] | None = None):
-        many = design.schema[cell_col].dataType.typeName() == "array"
-        member = F.col(cell_col) if many else F.array(F.col(cell_col))
-        rows = design.select(member.alias("cells"), F.col(time).cast("double").alias("time"), F.col(status).cast("double").alias("status"),
-                             F.array(*[F.col(f).cast("double") for f in features]).alias("x"))
-        cells = self.cells = sorted(r[0] for r in rows.select(F.explode("cells")).distinct().collect())
-        p, width = len(features), len(features) + 2 * len(cells)
-        parts = math.ceil((rows.count() or 1) * width * 8 / BLOCK_BYTES)
-        place = {c: i for i, c in enumerate(cells)}
-
-        def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            frames = [b for b in batches if len(b)]
-            if frames:
-                frame = pd.concat(frames).sort_values("time", kind="stable")
-                member = np.zeros((len(frame), len(cells)), np.uint8)
-                for i, own in enumerate(frame["cells"]):
-                    member[i, [place[c] for c in own]] = 1
-                x = np.array([np.asarray(v, dtype=float) for v in frame["x"]]).reshape(len(frame), p)
-                yield pd.DataFrame([(frame["time"].to_numpy(float).tobytes(), frame["status"].to_numpy(float).tobytes(), x.tobytes(), member.tobytes())],
-                                   columns=["time", "status", "x", "member"])
-
-        def load(row) -> Block:
-            x = np.frombuffer(row["x"]).reshape(-1, p)
-            empty = np.isnan(x)
-            gaps = np.flatnonzero(empty.any(axis=0))
-            bins = None
-            if cuts is not None:
-                bins = np.stack([np.searchsorted(cuts[j], x[:, j], side="right") for j in range(p)], axis=1)
-                bins[empty] = -1
-            return Block(np.frombuffer(row["time"]), np.frombuffer(row["status"]), np.where(empty, 0.0, x), gaps, empty[:, gaps].astype(float),
-                         np.frombuffer(row["member"], np.uint8).reshape(-1, len(cells)).astype(float), bins)
-
-        # Range partitioning samples the rows, so the numeric blocks are kept rather than built twice.
-        packed = rows.repartitionByRange(parts, "time", F.xxhash64("x")).mapInPandas(build, "time binary, status binary, x binary, member binary")
-        self.blocks = packed.rdd.map(load).persist(StorageLevel.MEMORY_AND_DISK)
-        self.cuts = cuts
-        self._measure()
+def fit_on_blocks(design: DataFrame, features: list[str], cell_col: str, time: str, status: str, fit: Callable[[SortedBlocks], object],
+                  cuts: list[list[float]] | None = None):
+    """What ``fit`` returns for the sorted blocks of ``design``; it runs alike in every task.
+
+    All tasks must run at once, so there are at most as many as the session has
+    cores.  A lost executor makes Spark run the stage again.
+    """
+    many = design.schema[cell_col].dataType.typeName() == "array"
+    member = F.col(cell_col) if many else F.array(F.col(cell_col))
+    rows = design.select(member.alias("cells"), F.col(time).cast("double").alias("time"), F.col(status).cast("double").alias("status"),
+                         F.array(*[F.col(f).cast("double") for f in features]).alias("x"))
+    groups = rows.groupBy("cells").count().collect()
+    cells = sorted({c for g in groups for c in g["cells"]})
+    p, width = len(features), len(features) + 2 * len(cells)
+    wanted = math.ceil((sum(g["count"] for g in groups) or 1) * width * 8 / BLOCK_BYTES)
+    place = {c: i for i, c in enumerate(cells)}
+
+    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if frames:
+            frame = pd.concat(frames).sort_values("time", kind="stable")
+            member = np.zeros((len(frame), len(cells)), np.uint8)
+            for i, own in enumerate(frame["cells"]):
+                member[i, [place[c] for c in own]] = 1
+            x = np.array([np.asarray(v, dtype=float) for v in frame["x"]]).reshape(len(frame), p)
+            yield pd.DataFrame([(frame["time"].to_numpy(float).tobytes(), frame["status"].to_numpy(float).tobytes(), x.tobytes(), member.tobytes())],
+                               columns=["time", "status", "x", "member"])
+
+    def load(row) -> Block:
+        x = np.frombuffer(row["x"]).reshape(-1, p)
+        empty = np.isnan(x)
+        gaps = np.flatnonzero(empty.any(axis=0))
+        bins = None
+        if cuts is not None:
+            bins = np.stack([np.searchsorted(cuts[j], x[:, j], side="right") for j in range(p)], axis=1)
+            bins[empty] = -1
+        return Block(np.frombuffer(row["time"]), np.frombuffer(row["status"]), np.where(empty, 0.0, x), gaps, empty[:, gaps].astype(float),
+                     np.frombuffer(row["member"], np.uint8).reshape(-1, len(cells)).astype(float), bins)
+
+    def run(packed: Iterable) -> Iterator:
+        context = BarrierTaskContext.get()
+
+        def share(found: list) -> list:
+            if len(context.getTaskInfos()) == 1:
+                return found
+            told = context.allGather(b64encode(pickle.dumps(found)).decode())
+            return [s for message in told for s in pickle.loads(b64decode(message))]
+
+        fitted = fit(SortedBlocks(context.partitionId(), [load(row) for row in packed], cells, cuts, share))
+        if context.partitionId() == 0:
+            yield fitted
+
+    parts = min(wanted, design.sparkSession.sparkContext.defaultParallelism)
+    packed = rows.repartitionByRange(parts, "time", F.xxhash64("x")).mapInPandas(build, "time binary, status binary, x binary, member binary")
+    return packed.rdd.barrier().mapPartitions(run).collect()[0]
 
-    def __enter__(self) -> SortedBlocks:
-        return self
 
-    def __exit__(self, *_) -> None:
-        self.blocks.unpersist()
+class SortedBlocks:
+    """A task's blocks, and sums over the blocks of all tasks for every cell."""
+
+    def __init__(self, index: int, own: list[Block], cells: list[str], cuts: list[list[float]] | None, share: Callable[[list], list]):
+        self.index, self.own, self.cells, self.cuts, self.share = index, own, cells, cuts, share
+        self._measure()
 
     def each(self, sums: Callable[[int, Block], object]) -> list:
         """``sums`` of every block, in order of time."""
-        return self.blocks.mapPartitionsWithIndex(lambda i, found: [(i, sums(i, b)) for b in found]).collect()
+        return self.share([(self.index, sums(self.index, b)) for b in self.own])
 
     def _measure(self) -> None:
         """Sizes, means and sums of squares per cell, and where blocks share a time."""

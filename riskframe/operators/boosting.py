@@ -8,9 +8,9 @@ of a Cox model (Binder and Schumacher 2008).
 Many fits advance together: every row carries a ``cell`` key (a dataset, a
 cross-validation fold, a tuning configuration ...), or several.  Rows are
 sorted by time once and kept as numeric blocks; a boosting step is one or two
-passes over them for all cells at once.  The driver holds only model-sized
-state per cell: coefficients, one additive table per feature for stumps, the
-AFT scale.
+passes over them for all cells at once, and all steps are one Spark job.  Beside
+its block a task holds only model-sized state per cell: coefficients, one
+additive table per feature for stumps, the AFT scale.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.normal import normal_upper_tail
-from riskframe.operators.blocks import SortedBlocks
+from riskframe.operators.blocks import SortedBlocks, fit_on_blocks
 
 FAMILIES = ("cox", "weibull", "loglogistic", "lognormal")
 AFT_FAMILIES = ("weibull", "loglogistic", "lognormal")
@@ -248,7 +248,8 @@ def fit_boosting(
         raise ValueError(f"unknown family {spec.family!r}")
     p = len(features)
     cuts = feature_cuts(design, features, spec.bins) if spec.learner == "btree" else None
-    with SortedBlocks(design, features, cell_col, time, status, cuts) as data:
+
+    def fit(data: SortedBlocks):
         cells = data.cells
         stops = _per_cell(mstop, cells, spec.mstop)
         rates = _per_cell(nu, cells, spec.nu)
@@ -288,7 +289,10 @@ def fit_boosting(
                 _maximise_sigma(data, models, spec.family, active)
             if step in wanted:
                 snaps.update({(cells[i], step): models[cells[i]].copy() for i in active})
-        return BoostedSurvival(spec.family, spec.learner, features, models, snaps, cuts)
+        return models, snaps
+
+    models, snaps = fit_on_blocks(design, features, cell_col, time, status, fit, cuts)
+    return BoostedSurvival(spec.family, spec.learner, features, models, snaps, cuts)
 
 
 def _fit_constant_aft(data: SortedBlocks, models: dict[str, CellModel], family: str) -> None:
@@ -339,24 +343,16 @@ def round_gain_argmax(gain: np.ndarray) -> int:
 
 def best_stump(arr: np.ndarray) -> tuple[int, int, float, float]:
     """Best single split over (feature, bin) sums of u; returns (feature, last left bin, left, right)."""
-    p, bins, _ = arr.shape
-    best = (-1, -1, 0.0, 0.0)
-    best_gain = -np.inf
-    for j in range(p):
-        su = arr[j, :, 0]
-        n = arr[j, :, 1]
-        cs, cn = np.cumsum(su), np.cumsum(n)
-        tot_s, tot_n = cs[-1], cn[-1]
-        for b in range(bins - 1):
-            nl, nr = cn[b], tot_n - cn[b]
-            if nl <= 0 or nr <= 0:
-                continue
-            sl, sr = cs[b], tot_s - cs[b]
-            gain = sl * sl / nl + sr * sr / nr
-            if gain > best_gain * (1 + 1e-12) + 1e-15:
-                best_gain = gain
-                best = (j, b, sl / nl, sr / nr)
-    return best
+    below = arr.cumsum(axis=1)
+    total = below[:, -1:]
+    left, right = below[:, :-1], (total - below)[:, :-1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = left[..., 0] ** 2 / left[..., 1] + right[..., 0] ** 2 / right[..., 1]
+    best = round_gain_argmax(np.where((left[..., 1] > 0) & (right[..., 1] > 0), gain, -np.inf).ravel())
+    if best < 0:
+        return -1, -1, 0.0, 0.0
+    j, b = divmod(best, gain.shape[1])
+    return j, b, left[j, b, 0] / left[j, b, 1], right[j, b, 0] / right[j, b, 1]
 
 
 # ---------------------------------------------------------------------------
@@ -380,7 +376,8 @@ def fit_likelihood_boost(
     is a string, or an array of strings for rows that train several fits.
     """
     p = len(features)
-    with SortedBlocks(design, features, cell_col, time, status) as data:
+
+    def fit(data: SortedBlocks):
         cells = data.cells
         steps_per = _per_cell(stepno, cells, 100)
         strength = _per_cell(penalty, cells, None)
@@ -418,7 +415,10 @@ def fit_likelihood_boost(
                     lam[i][best] = max(0.0, (I[best] + lam[i][best]) / stepsize_factor - I[best])
                 if step in wanted:
                     snaps[(c, step)] = m.copy()
-        return BoostedSurvival("cox", "bols", features, standard, snaps, None, scale)
+        return standard, snaps, scale
+
+    standard, snaps, scale = fit_on_blocks(design, features, cell_col, time, status, fit)
+    return BoostedSurvival("cox", "bols", features, standard, snaps, None, scale)
 
 
 # ---------------------------------------------------------------------------
