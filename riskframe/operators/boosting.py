@@ -107,18 +107,18 @@ class BoostedSurvival:
             c: (self.snapshots.get((c, snapshot_step), m) if snapshot_step is not None else m)
             for c, m in self.cells.items()
         }
-        staged = with_state(df, models, cell_col)
-        filled = {f"_x_{j}": F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.element_at("_st.m", j + 1)) for j, c in enumerate(self.features)}
-        staged = staged.withColumns(filled)
-        helper = list(filled)
-        if self.learner == "btree":
-            staged = add_bins(staged, list(filled), self.cuts)
-            helper += [f"_bin_{j}" for j in range(len(self.features))]
         if self.scale is not None:
-            staged = _standardise(staged, list(filled), self.scale, cell_col)
-            helper += [f"_z_{j}" for j in range(len(self.features))]
-        f = _predictor(list(filled), self.learner, self.scale is not None)
-        return staged.withColumn(out, f).drop("_st", *helper)
+            models = {c: _on_raw_features(m, *self.scale[c]) for c, m in models.items()}
+        values = F.array(*[F.col(c).cast("double") for c in self.features])
+        filled = F.zip_with(values, "_st.m", lambda x, fill: F.when(x.isNull() | F.isnan(x), fill).otherwise(x))
+        if self.learner == "btree":
+            # A value's bin is the number of cut points up to it.
+            bins = F.zip_with(filled, "_st.cuts", lambda x, cuts: F.size(F.filter(cuts, lambda cut: cut <= x)) + 1)
+            parts = F.zip_with("_st.g", bins, lambda table, at: F.element_at(table, at))
+        else:
+            parts = F.zip_with("_st.b", filled, lambda coef, x: coef * x)
+        f = F.aggregate(parts, F.col("_st.c0"), lambda total, part: total + part)
+        return with_state(df, models, cell_col, self.cuts).withColumn(out, f).drop("_st")
 
     def risk(self, df: DataFrame, cell_col: str = "cell", snapshot_step: int | None = None) -> DataFrame:
         """Add ``risk`` (higher means earlier event): f for Cox, -f for AFT families."""
@@ -127,10 +127,15 @@ class BoostedSurvival:
         return pred.withColumn("risk", F.lit(sign) * F.col("_f")).drop("_f")
 
 
-STATE_STRUCT = "struct<c0:double, sigma:double, b:array<double>, m:array<double>, g:array<array<double>>>"
+STATE_STRUCT = "struct<c0:double, sigma:double, b:array<double>, m:array<double>, g:array<array<double>>, cuts:array<array<double>>>"
+
 
+def _on_raw_features(m: CellModel, mean: np.ndarray, sd: np.ndarray) -> CellModel:
+    """The same model with coefficients of raw instead of standardised features."""
+    return CellModel(m.intercept - float(mean / sd @ m.beta), m.beta / sd, fill=m.fill)
 
-def _state_payload(models: dict[str, CellModel]) -> dict:
+
+def _state_payload(models: dict[str, CellModel], cuts: list[list[float]] | None) -> dict:
     return {
         c: {
             "c0": float(m.intercept),
@@ -138,48 +143,23 @@ def _state_payload(models: dict[str, CellModel]) -> dict:
             "b": [float(v) for v in m.beta],
             "m": [float(v) for v in (m.fill if m.fill is not None else np.zeros(len(m.beta)))],
             "g": None if m.tables is None else [[float(v) for v in row] for row in m.tables],
+            "cuts": cuts,
         }
         for c, m in models.items()
     }
 
 
-def with_state(df: DataFrame, models: dict[str, CellModel], cell_col: str) -> DataFrame:
-    """Rows of the given cells with ``_st``, the struct (c0, sigma, b, m, g) of their cell's model.
+def with_state(df: DataFrame, models: dict[str, CellModel], cell_col: str, cuts: list[list[float]] | None = None) -> DataFrame:
+    """Rows of the given cells with ``_st``, the struct (c0, sigma, b, m, g, cuts) of their cell's model.
 
     The models travel as a broadcast table whose size is bounded by cells x features x bins.
     """
     table = df.sparkSession.createDataFrame(
-        [(c, json.dumps(v)) for c, v in _state_payload(models).items()], "_st_cell string, _st_json string"
+        [(c, json.dumps(v)) for c, v in _state_payload(models, cuts).items()], "_st_cell string, _st_json string"
     ).select("_st_cell", F.from_json("_st_json", STATE_STRUCT).alias("_st"))
     return df.join(F.broadcast(table), df[cell_col] == table["_st_cell"], "inner").drop("_st_cell")
 
 
-def _predictor(features: list[str], learner: str, standardised: bool = False) -> Column:
-    """Additive predictor from the ``_st`` struct added by ``with_state``."""
-    st = F.col("_st")
-    f = st.getField("c0")
-    for j, name in enumerate(features):
-        if learner == "btree":
-            table = F.try_element_at(st.getField("g"), F.lit(j + 1))
-            f = f + F.try_element_at(table, F.col(f"_bin_{j}") + 1)
-        else:
-            src = F.col(f"_z_{j}") if standardised else F.col(name)
-            f = f + F.try_element_at(st.getField("b"), F.lit(j + 1)) * src
-    return f
-
-
-def add_bins(df: DataFrame, features: list[str], cuts: list[list[float]]) -> DataFrame:
-    """Bin index of each feature: the number of cut points <= value (0-based)."""
-    exprs = []
-    for j, name in enumerate(features):
-        x = F.col(name)
-        b = F.lit(0)
-        for c in cuts[j]:
-            b = b + F.when(x >= F.lit(c), 1).otherwise(0)
-        exprs.append(b.cast("int").alias(f"_bin_{j}"))
-    return df.select("*", *exprs)
-
-
 def feature_cuts(df: DataFrame, features: list[str], bins: int = 32, accuracy: int = 10000) -> list[list[float]]:
     """Approximate quantile cut points per feature, one aggregate over the design."""
     probs = [i / bins for i in range(1, bins)]
@@ -192,19 +172,6 @@ def feature_cuts(df: DataFrame, features: list[str], bins: int = 32, accuracy: i
     return out
 
 
-def _standardise(df: DataFrame, features: list[str], scale: dict[str, tuple[np.ndarray, np.ndarray]],
-                 cell_col: str) -> DataFrame:
-    spark = df.sparkSession
-    rows = [(c, [float(v) for v in m], [float(v) for v in s]) for c, (m, s) in scale.items()]
-    tab = spark.createDataFrame(rows, "_scell string, _mean array<double>, _sd array<double>")
-    j = df.join(F.broadcast(tab), df[cell_col] == tab["_scell"], "inner")
-    exprs = [
-        ((F.col(name) - F.element_at("_mean", i + 1)) / F.element_at("_sd", i + 1)).alias(f"_z_{i}")
-        for i, name in enumerate(features)
-    ]
-    return j.select(*df.columns, *exprs)
-
-
 # ---------------------------------------------------------------------------
 # Fitting
 
@@ -392,8 +359,7 @@ def fit_likelihood_boost(
         for step in range(1, max(steps_per.values(), default=0) + 1):
             raw = {}
             for c, m in standard.items():
-                mean, sd = scale[c]
-                raw[c] = CellModel(-float(mean / sd @ m.beta), m.beta / sd, fill=m.fill)
+                raw[c] = _on_raw_features(m, *scale[c])
             grads, info = data.gradient(raw, "cox", 0), data.information(raw)
             for i, c in enumerate(cells):
                 if steps_per[c] < step:
