@@ -18,6 +18,8 @@ from riskframe.llm.store import stored, table
 
 WORDS = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6)
+#: Toxic documents that must hold a pattern, whatever the size of the sample.
+FEWEST = 3
 
 
 def patterns(text: str | None) -> set[str]:
@@ -67,10 +69,15 @@ def fit_label_model(votes: np.ndarray, label: np.ndarray, trust: float = 0.95, s
     return model, belief
 
 
-def mine_voters(sample: DataFrame, most: int) -> list[str]:
-    """Patterns that occur in many toxic and hardly any clean documents of the sample.
+def mine_voters(sample: DataFrame, most: int, sure: float = 2.0, each: int = 8) -> list[str]:
+    """Patterns that are far more common in toxic than in clean documents of the sample.
 
-    Returns at most ``most``, the clearest first.
+    A pattern needs no share of all toxic documents, or insults of a rare
+    language would be lost; it needs odds that are doubled even at the lower
+    confidence bound, ``sure`` standard errors down.  Of these, every toxic
+    document names its ``each`` clearest (one word and its beginnings are up to
+    four).  All first choices go before all second ones, up to ``most``, so no
+    language crowds out another.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,11 +89,25 @@ def mine_voters(sample: DataFrame, most: int) -> list[str]:
 
     sizes = sample.agg(F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")).first()
     counts = sample.select("text", "label").mapInPandas(count, "pattern string, toxic bigint, clean bigint")
-    total = counts.groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    total = total.where(F.col("toxic") >= max(2, 0.01 * sizes["toxic"]))
+    total = counts.groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") >= FEWEST)
     odds = (F.col("toxic") + 0.5) / (sizes["toxic"] + 1) / ((F.col("clean") + 0.5) / (sizes["clean"] + 1))
-    gain = F.col("toxic") * F.log(odds)
-    return [r.pattern for r in total.where(odds > 8).orderBy(gain.desc(), "pattern").limit(most).collect()]
+    # Wilson's lower bound of the share of toxic documents among those with the pattern.
+    n, z2 = F.col("toxic") + F.col("clean"), sure * sure
+    low = (F.col("toxic") + z2 / 2 - sure * F.sqrt(F.col("toxic") * F.col("clean") / n + z2 / 4)) / (n + z2)
+    clear = total.where((odds > 8) & (low * (sizes["clean"] + 1) > 2 * (1 - low) * (sizes["toxic"] + 1)))
+    gain = {r["pattern"]: r["gain"] for r in clear.select("pattern", (F.col("toxic") * F.log(odds)).alias("gain")).collect()}
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[str, int] = {}
+        for batch in batches:
+            for text in batch["text"]:
+                for i, p in enumerate(sorted(patterns(text) & gain.keys(), key=lambda p: (-gain[p], p))):
+                    best[p] = min(i, best.get(p, i))
+        yield pd.DataFrame(list(best.items()), columns=["pattern", "place"])
+
+    places = sample.where("label = 1").select("text").mapInPandas(place, "pattern string, place int").groupBy("pattern").agg(F.min("place").alias("place"))
+    found = places.where(F.col("place") < each).collect()
+    return [r["pattern"] for r in sorted(found, key=lambda r: (r["place"], -gain[r["pattern"]], r["pattern"]))][:most]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_voters: int = 600) -> dict[str, float]:

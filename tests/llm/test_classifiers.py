@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from riskframe.llm.quality import co_train, judge_quality
-from riskframe.llm.toxicity import score_toxicity
+from riskframe.llm.toxicity import fit_toxicity, score_toxicity, toxicity
 
 
 def corpus(spark, n=1200):
@@ -48,6 +48,21 @@ def test_toxicity_on_held_out_rows(tables):
     assert {r.predicted for r in score_toxicity(docs, labels.limit(0)).collect()} == {0}
 
 
+def test_insults_of_a_rare_language_are_learned(spark):
+    """One toxic text in a hundred is in another language; all words and insults are made up for the test."""
+    rng = random.Random(3)
+
+    def text(rare, toxic, i):
+        words = ["".join(rng.choices("vwxyzåø" if rare else "abcdeilmno", k=rng.randint(2, 5))) for _ in range(12)]
+        return " ".join(words + [("wyxzåvø", "zøvåxyw")[i % 2] if rare else ("grumpfen", "blortish", "snarkoid")[i % 3]] * toxic)
+
+    rows = [(i, text(i % 100 == 0, int(i < 1500), i // 100 if i % 100 == 0 else i), int(i < 1500)) for i in range(4500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    weights = fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(i, text(True, int(i < 20), i)) for i in range(40)], "doc_id bigint, text string")
+    assert {r.doc_id for r in toxicity(new, weights).where("score >= 0.5").collect()} == set(range(20))
+
+
 def test_quality_on_rows_without_labels(tables):
     docs, labels = tables
     truth = {r.doc_id: r.quality for r in labels.collect()}
