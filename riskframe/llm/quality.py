@@ -69,15 +69,18 @@ def _opinions(views: tuple[np.ndarray, np.ndarray], text: np.ndarray, page: np.n
     return np.clip(np.stack([predict(text, views[0]), predict(page, views[1])], axis=1), -8, 8)
 
 
-def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, held: np.ndarray, rounds: int = 5, share: float = 0.05, sure: float = 0.95):
+def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, held: np.ndarray, rounds: int = 5, share: float = 0.05, sure: float = 0.95,
+             weight: np.ndarray | None = None):
     """Coefficients of both views and of their combination.
 
     ``label`` is 1, 0 or -1 for unknown.  In each round a view labels the
     unknown rows it is most confident of (at most ``share`` of them, only beyond
     probability ``sure``, and in the classes' proportion among the labels) for the
     other view, which then learns from them with half weight.  Rows marked ``held`` take no part in that: on
-    them, a logistic regression calibrates the two views and weighs them.
+    them, a logistic regression calibrates the two views and weighs them.  Known
+    rows count by ``weight``, whose mean is 1.
     """
+    weight = np.ones(len(label)) if weight is None else weight
     known, pool = np.flatnonzero((label >= 0) & ~held), np.flatnonzero(label < 0)
     sides = (text, page)
     given = [np.full(len(label), -1), np.full(len(label), -1)]
@@ -86,19 +89,20 @@ def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, held: np.nda
         for i, side in enumerate(sides):
             extra = np.flatnonzero(given[i] >= 0)
             rows = np.r_[known, extra]
-            views[i] = fit_logistic(side[rows], np.r_[label[known], given[i][extra]].astype(float), np.r_[np.ones(len(known)), np.full(len(extra), 0.5)])
+            views[i] = fit_logistic(side[rows], np.r_[label[known], given[i][extra]].astype(float), np.r_[weight[known], np.full(len(extra), 0.5)])
         for i, side in enumerate(sides):
             free = pool[given[1 - i][pool] < 0]
             chance = sigmoid(predict(side[free], views[i]))
             order = np.argsort(chance, kind="stable")
             ends = (order[1 - chance[order] >= sure], order[::-1][chance[order[::-1]] >= sure])
             # Both classes in the proportion of the known labels, or the pseudo-labels would shift the other view.
-            rates = (1 - label[known].mean(), label[known].mean())
+            good = np.average(label[known], weights=weight[known])
+            rates = (1 - good, good)
             most = min(share * len(pool), *(len(end) / max(rate, 1e-9) for end, rate in zip(ends, rates)))
             for value in (0, 1):
                 given[1 - i][free[ends[value][: int(most * rates[value])]]] = value
     seen = np.flatnonzero((label >= 0) & held)
-    combined = fit_logistic(_opinions(tuple(views), text[seen], page[seen]), label[seen].astype(float), ridge=0.1)
+    combined = fit_logistic(_opinions(tuple(views), text[seen], page[seen]), label[seen].astype(float), weight[seen], ridge=0.1)
     return tuple(views), combined
 
 
@@ -112,22 +116,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: list[str], per_cla
     known = labelled_sample(chosen, labels, "quality", per_class)
     total = docs.select("doc_id").count()
     pool = chosen.where(seeded_uniform("pool", "doc_id") < unlabelled / max(1, total))
-    pool = pool.join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti").withColumn("label", F.lit(-1))
+    pool = pool.join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti").withColumns({"label": F.lit(-1), "weight": F.lit(1.0)})
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "text": [text_view(t) for t in batch["text"]],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "weight": batch["weight"], "text": [text_view(t) for t in batch["text"]],
                                 "page": list(metadata_view([batch[c] for c in metadata]))})
 
     sample = known.unionByName(pool.select(*known.columns))
-    rows = sample.mapInPandas(features, "doc_id bigint, label int, text array<double>, page array<double>").toPandas()
+    rows = sample.mapInPandas(features, "doc_id bigint, label int, weight double, text array<double>, page array<double>").toPandas()
     rows = rows.sort_values(["doc_id", "label"], kind="stable")
     label = rows["label"].to_numpy(int)
     held = np.array([zlib.crc32(f"held:{i}".encode()) % 3 == 0 for i in rows["doc_id"]], dtype=bool)
     if any(not ((label == value) & side).any() for value in (0, 1) for side in (held, ~held)):
         widths = len(text_view("")), metadata_view([pd.Series([], name=c, dtype=_numpy_kind(docs, c)) for c in metadata]).shape[1]
         return CoTrained(metadata, (np.zeros(widths[0] + 1), np.zeros(widths[1] + 1)), np.array([0.0, 0.0, 10.0]))
-    views, combined = co_train(np.stack(rows["text"]), np.stack(rows["page"]), label, held)
+    views, combined = co_train(np.stack(rows["text"]), np.stack(rows["page"]), label, held, weight=rows["weight"].to_numpy(float))
     return CoTrained(metadata, views, combined)
 
 

@@ -13,12 +13,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
     The sample keeps each label with one probability per class, drawn from a
     hash of its id, so its size does not grow with the corpus.  The few ids are
-    broadcast; no text is shuffled.  Column ``label`` is added to those of ``docs``.
+    broadcast; no text is shuffled.  Columns ``label`` and ``weight`` are added to
+    those of ``docs``.  The weight is the inverse of the class's probability, scaled
+    to a mean of 1: weighted fits see the classes in their true proportion.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1) and doc_id is not null").distinct()
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    rates = {value: min(1.0, per_class / size) for value, size in sizes.items()}
+    scale = sum(rates[value] * size for value, size in sizes.items()) / max(1, sum(sizes.values()))
     rate = F.lit(0.0)
-    for value, size in sizes.items():
-        rate = F.when(F.col("label") == value, per_class / size).otherwise(rate)
-    chosen = known.where(seeded_uniform(seed, "doc_id") < rate)
-    return docs.drop("label").join(F.broadcast(chosen), "doc_id")
+    for value in sizes:
+        rate = F.when(F.col("label") == value, rates[value]).otherwise(rate)
+    chosen = known.where(seeded_uniform(seed, "doc_id") < rate).withColumn("weight", scale / rate)
+    return docs.drop("label", "weight").join(F.broadcast(chosen), "doc_id")

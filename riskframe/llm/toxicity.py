@@ -42,25 +42,27 @@ class LabelModel:
         return sigmoid(np.log(self.prior / (1 - self.prior)) + known + votes @ (np.log(toxic / clean) * self.share))
 
 
-def fit_label_model(votes: np.ndarray, label: np.ndarray, trust: float = 0.95, steps: int = 30) -> tuple[LabelModel, np.ndarray]:
+def fit_label_model(votes: np.ndarray, label: np.ndarray, trust: float = 0.95, steps: int = 30, weight: np.ndarray | None = None) -> tuple[LabelModel, np.ndarray]:
     """Estimate voters' accuracies and correlations by expectation and maximisation; also the posterior labels.
 
     The given 0/1 ``label`` is one more voter, right at the rate ``trust``, so
     that the classes keep their meaning.  The last column of ``votes`` should
     fire where no other does: silence of all speaks for a clean text.  Votes
     that still agree within a class say the same thing twice, so a voter's
-    share is one over the sum of its correlations within the classes.
+    share is one over the sum of its correlations within the classes.  Rows count
+    by ``weight``, whose mean is 1.
     """
+    weight = np.ones(len(label)) if weight is None else weight
     known = np.where(label == 1, 1, -1) * np.log(trust / (1 - trust))
     belief = sigmoid(known)
     for _ in range(steps):
-        weights = np.stack([1 - belief, belief])
+        weights = np.stack([1 - belief, belief]) * weight
         fires = np.clip((weights @ votes + 0.05) / (weights.sum(axis=1, keepdims=True) + 1), 1e-4, 1 - 1e-4)
         around = votes - np.where(belief[:, None] > 0.5, fires[1], fires[0])
-        spread = np.sqrt((around**2).mean(axis=0)) + 1e-9
-        correlation = (around.T @ around) / len(votes) / np.outer(spread, spread)
+        spread = np.sqrt(weight @ around**2 / weight.sum()) + 1e-9
+        correlation = (around.T * weight @ around) / weight.sum() / np.outer(spread, spread)
         share = 1 / np.maximum(1, np.where(correlation > 0.1, correlation, 0).sum(axis=0))
-        model = LabelModel(float(np.clip(belief.mean(), 0.01, 0.99)), fires, share)
+        model = LabelModel(float(np.clip(np.average(belief, weights=weight), 0.01, 0.99)), fires, share)
         new = model.posterior(votes, known)
         done = np.abs(new - belief).max() < 1e-4
         belief = new
@@ -119,26 +121,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most
     classifier learns from those.  Without toxic or without clean labels, every
     score is the share of toxic labels (0 when there are none).
     """
-    sample = stored(labelled_sample(docs.select("doc_id", "text"), labels, "toxic", per_class).select("text", "label"), "toxicity")
+    sample = stored(labelled_sample(docs.select("doc_id", "text"), labels, "toxic", per_class).select("text", "label", "weight"), "toxicity")
     voters = mine_voters(sample, most_voters)
     place = {p: i for i, p in enumerate(voters)}
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [sorted(place[p] for p in patterns(t) & place.keys()) for t in batch["text"]]
-            yield pd.DataFrame({"label": batch["label"], "votes": found})
+            yield pd.DataFrame({"label": batch["label"], "weight": batch["weight"], "votes": found})
 
-    rows = sample.mapInPandas(vote, "label int, votes array<int>").toPandas()
-    known = rows["label"].to_numpy(float)
+    rows = sample.mapInPandas(vote, "label int, weight double, votes array<int>").toPandas()
+    known, weight = rows["label"].to_numpy(float), rows["weight"].to_numpy(float)
     if not voters or known.min() == known.max():
-        share = float(np.clip(known.mean() if len(known) else 0.0, 1e-6, 1 - 1e-6))
+        share = float(np.clip(np.average(known, weights=weight) if len(known) else 0.0, 1e-6, 1 - 1e-6))
         return {"": float(np.log(share / (1 - share)))}
     votes = np.zeros((len(rows), len(voters)))
     for i, found in enumerate(rows["votes"]):
         votes[i, np.asarray(found, dtype=int)] = 1
     silence = votes.sum(axis=1, keepdims=True) == 0
-    _, posterior = fit_label_model(np.hstack([votes, silence]), known)
-    beta = fit_logistic(votes, posterior, ridge=0.05)
+    _, posterior = fit_label_model(np.hstack([votes, silence]), known, weight=weight)
+    beta = fit_logistic(votes, posterior, weight, ridge=0.05)
     return dict(zip([*voters, ""], map(float, beta)))
 
 

@@ -5,8 +5,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from riskframe.llm.quality import co_train, judge_quality
+from riskframe.llm.quality import co_train, fit_quality, judge_quality, score_quality
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity, toxicity
 
 
@@ -74,6 +75,24 @@ def test_quality_on_rows_without_labels(tables):
     assert all(r.kept for r in judge_quality(docs, labels.limit(0)).collect())
 
 
+def test_thinning_a_class_leaves_scores_alike(spark):
+    """Words and marks are made up; many marks make a bad text likely, not certain."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(4000):
+        marks = rng.randrange(11)
+        rows.append((i, " ".join(["word"] * (30 - marks) + ["word#"] * marks), int(rng.random() > marks / 16), int(rng.random() < 0.3)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int, toxic int").withColumn("lang", F.lit("en"))
+    few = docs.where("quality = 0").count()
+    means = []
+    for per_class in (4000, few):
+        model = fit_quality(docs, docs.select("doc_id", "quality"), ["lang"], per_class=per_class)
+        means.append(np.array([r.score for r in score_quality(docs, model).orderBy("doc_id").collect()]))
+    assert np.abs(means[0] - means[1]).mean() < 0.05
+    # No word tells toxic texts apart, so each scores their share, however many clean ones were drawn.
+    assert fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), per_class=1300)[""] == pytest.approx(np.log(0.3 / 0.7), abs=0.15)
+
+
 def test_views_teach_each_other():
     """One view alone sees the few labelled rows well; the other learns from what it says of the rest."""
     rng = np.random.default_rng(2)
