@@ -151,12 +151,14 @@ def integrated_brier(
     time: str = "time",
     status: str = "status",
     floor: float = 0.001,
+    grid: DataFrame | None = None,
 ) -> DataFrame:
-    """Brier score integrated over the group's distinct times, divided by the span.
+    """Brier score integrated over the group's distinct times, or the times ``t`` of ``grid``, divided by the span.
 
     ``rows``: ``by``, id, time, status (one per subject).  ``curves``: ``by``,
     id, t, surv: each subject's predicted step curve, read at any time as the
-    value at the greatest knot <= that time (1 before the first).
+    value at the greatest knot <= that time (1 before the first).  Curves without
+    an id are shared by all rows of their group; then sums per time are enough.
 
     Rather than evaluating every subject at every grid time, each subject's
     curve is cut into pieces of constant prediction, and each piece adds a
@@ -169,7 +171,52 @@ def integrated_brier(
     n_rows = r.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     g_row = g.select(*by, F.col("time").alias("_t"), F.col("g").alias("_gt"))
     r = r.join(g_row, on=[*by, "_t"], how="left")
+    if grid is None:
+        grid = g.select(*by, F.col("time").alias("pos"), F.col("g").alias("_gg"))
+    else:
+        grid = step_lookup(g.select(*by, "time", "g"), grid.select(*by, "t").distinct(), by, "time", ["g"], "t", default=1.0)
+        grid = grid.select(*by, F.col("t").alias("pos"), F.col("g").alias("_gg"))
+    if id_col in curves.columns:
+        ev = _curve_events(r, curves, by, id_col)
+    else:
+        ev = r.groupBy(*by, F.col("_t").alias("pos")).agg(F.sum(F.when(F.col("_s") == 1, 1 / F.col("_gt")).otherwise(0.0)).alias("da"),
+                                                          F.sum(F.lit(-1.0)).alias("db"))
+    merged = ev.join(grid, on=[*by, "pos"], how="full_outer").select(
+        *by, "pos", F.coalesce("da", F.lit(0.0)).alias("da"), F.coalesce("db", F.lit(0.0)).alias("db"), "_gg"
+    )
+    cum = running_sum(merged, by, "pos", {"_cum_a": "da", "_cum_b": "db"})
+    at_grid = cum.where(F.col("_gg").isNotNull()).join(n_rows, on=by)
+    if id_col not in curves.columns:
+        shared = curves.select(*by, F.col("t").alias("_a"), F.col("surv").alias("_v"))
+        at_grid = at_grid.join(step_lookup(shared, at_grid, by, "_a", ["_v"], "pos", default=1.0), on=[*by, "pos"]).withColumns({
+            "_cum_a": F.col("_v") * F.col("_v") * F.col("_cum_a"),
+            "_cum_b": (1 - F.col("_v")) * (1 - F.col("_v")) * (F.col("_n") + F.col("_cum_b")),
+        })
+    at_grid = at_grid.select(*by, "pos", ((F.col("_cum_a") + F.col("_cum_b") / F.col("_gg")) / F.col("_n")).alias("_bs"))
+    wg = Window.partitionBy(*by).orderBy("pos")
+    trap = at_grid.select(
+        *by,
+        "pos",
+        "_bs",
+        ((F.col("_bs") + F.lag("_bs").over(wg)) / 2 * (F.col("pos") - F.lag("pos").over(wg))).alias("_area"),
+    )
+    return trap.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_grid"),
+        F.sum("_area").alias("_area"),
+        F.min("pos").alias("_lo"),
+        F.max("pos").alias("_hi"),
+        F.max_by("_bs", "pos").alias("_last"),
+    ).select(
+        *by,
+        "n_grid",
+        F.when(F.col("n_grid") == 1, F.col("_last"))
+        .otherwise(F.col("_area") / (F.col("_hi") - F.col("_lo")))
+        .alias("ibs"),
+    )
 
+
+def _curve_events(r: DataFrame, curves: DataFrame, by: list[str], id_col: str) -> DataFrame:
+    """Where the pieces of all subjects' curves begin and end to add to the score, summed per position."""
     c = curves.select(*by, F.col(id_col).alias("_id"), F.col("t").alias("_a"), F.col("surv").alias("_v"))
     w = Window.partitionBy(*by, "_id").orderBy("_a")
     pieces = c.select(*by, "_id", "_a", F.lead("_a").over(w).alias("_b"), "_v")
@@ -204,34 +251,7 @@ def integrated_brier(
         ).alias("e"),
     ).select(*by, "e.*")
     ev = ev.where(((F.col("da") != 0) | (F.col("db") != 0)) & (F.col("pos") < inf))
-    ev = ev.groupBy(*by, "pos").agg(F.sum("da").alias("da"), F.sum("db").alias("db"))
-    grid = g.select(*by, F.col("time").alias("pos"), F.col("g").alias("_gg"))
-    merged = ev.join(grid, on=[*by, "pos"], how="full_outer").select(
-        *by, "pos", F.coalesce("da", F.lit(0.0)).alias("da"), F.coalesce("db", F.lit(0.0)).alias("db"), "_gg"
-    )
-    cum = running_sum(merged, by, "pos", {"_cum_a": "da", "_cum_b": "db"})
-    at_grid = cum.where(F.col("_gg").isNotNull()).join(n_rows, on=by)
-    at_grid = at_grid.select(*by, "pos", ((F.col("_cum_a") + F.col("_cum_b") / F.col("_gg")) / F.col("_n")).alias("_bs"))
-    wg = Window.partitionBy(*by).orderBy("pos")
-    trap = at_grid.select(
-        *by,
-        "pos",
-        "_bs",
-        ((F.col("_bs") + F.lag("_bs").over(wg)) / 2 * (F.col("pos") - F.lag("pos").over(wg))).alias("_area"),
-    )
-    return trap.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_grid"),
-        F.sum("_area").alias("_area"),
-        F.min("pos").alias("_lo"),
-        F.max("pos").alias("_hi"),
-        F.max_by("_bs", "pos").alias("_last"),
-    ).select(
-        *by,
-        "n_grid",
-        F.when(F.col("n_grid") == 1, F.col("_last"))
-        .otherwise(F.col("_area") / (F.col("_hi") - F.col("_lo")))
-        .alias("ibs"),
-    )
+    return ev.groupBy(*by, "pos").agg(F.sum("da").alias("da"), F.sum("db").alias("db"))
 
 
 # ---------------------------------------------------------------------------

@@ -25,7 +25,7 @@ from riskframe.session import new_job_dir
 from riskframe.sources.tables import read_table
 
 CV_SEED = 20210314
-#: Times at which predicted curves are compared, so that they grow with the rows alone.
+#: Times at which fitted models' curves are scored, so that they grow with the rows alone.
 GRID_POINTS = 50
 LEARNER_SPECS = {
     "boost_cox": BoostSpec(family="cox"),
@@ -128,16 +128,19 @@ def cv_predictions(task: Task, k: int, learners: list[str], seed: int = CV_SEED,
     return out, test
 
 
-def curves_at_grid(learner: str, fitted, test: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, curves) for integrated Brier: each test row's predicted survival at ``GRID_POINTS`` quantiles of its cell's times."""
+def curves_at_grid(learner: str, fitted, test: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """(rows, curves, grid) for integrated Brier.
+
+    Kaplan-Meier has one whole curve per cell, scored at all distinct times.  Other
+    learners predict each test row's survival at ``GRID_POINTS`` quantiles of its
+    cell's times, first and last included, and are scored at just those.
+    """
     scored, obj, feats, design = fitted
     rows = test.select("cell", "row_id", "time", "status")
     shares = [i / (GRID_POINTS - 1) for i in range(GRID_POINTS)]
     grid = test.groupBy("cell").agg(F.array_distinct(F.percentile_approx("time", shares)).alias("t")).select("cell", F.explode("t").alias("t"))
     if learner == "kaplan_meier":
-        s = step_lookup(obj.select("cell", "time", "surv"), grid, ["cell"], "time", ["surv"], "t", default=1.0)
-        curves = rows.select("cell", "row_id").join(s, on="cell")
-        return rows, curves.select("cell", "row_id", "t", "surv")
+        return rows, obj.select("cell", F.col("time").alias("t"), "surv"), None
     f = obj.predict(feats.transform(test), out="_f").select("cell", "row_id", "_f")
     if obj.family in AFT_FAMILIES:
         sigma = F.element_at(
@@ -146,11 +149,11 @@ def curves_at_grid(learner: str, fitted, test: DataFrame) -> tuple[DataFrame, Da
         curves = f.join(grid, on="cell").select(
             "cell", "row_id", "t", aft_survival(obj.family, (F.log("t") - F.col("_f")) / sigma).alias("surv")
         )
-        return rows, curves
+        return rows, curves, grid
     base = breslow_baseline(obj, design)
     h = step_lookup(base, grid, ["cell"], "time", ["H0"], "t", default=0.0)
     curves = f.join(h, on="cell").select("cell", "row_id", "t", F.exp(-F.col("H0") * F.exp("_f")).alias("surv"))
-    return rows, curves
+    return rows, curves, grid
 
 
 def score_cv(task: Task, k: int, learners: list[str], measures: tuple[str, ...] = ("cindex",),
@@ -165,8 +168,8 @@ def score_cv(task: Task, k: int, learners: list[str], measures: tuple[str, ...]
             parts.append(c.select("task", F.lit(learner).alias("learner"), F.col("fold").cast("int"),
                                   F.lit("cindex").alias("measure"), F.col("cindex").alias("score")))
         if "ibs" in measures:
-            rows, curves = curves_at_grid(learner, fitted, test)
-            ib = integrated_brier(rows, curves, ["cell"])
+            rows, curves, grid = curves_at_grid(learner, fitted, test)
+            ib = integrated_brier(rows, curves, ["cell"], grid=grid)
             parts.append(ib.select(F.split("cell", r"\|").getItem(0).alias("task"), F.lit(learner).alias("learner"),
                                    F.split("cell", r"\|").getItem(1).cast("int").alias("fold"),
                                    F.lit("ibs").alias("measure"), F.col("ibs").alias("score")))
