@@ -7,25 +7,23 @@ exp(f), those of later blocks are added up, and a second pass uses the
 totals.  Rows of one time may span blocks, so a block also reports the sums at
 its last time, and the events at its first.
 
-A fit of hundreds of steps is one Spark job: the tasks of a barrier stage run
-side by side, hand each other their sums and all take the same steps.
+Blocks have a bounded size, may spill to disk, and each step adds up their sums
+in a tree.  A design that fits into one block takes all its steps in one task.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
-from base64 import b64decode, b64encode
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import BarrierTaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Size that a block aims at; blocks grow beyond it once every core has one.
+#: Size that a block aims at, however many there are.
 BLOCK_BYTES = 8 << 20
 
 
@@ -100,10 +98,10 @@ def aft_slopes(family: str, z: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, n
 
 def fit_on_blocks(design: DataFrame, features: list[str], cell_col: str, time: str, status: str, fit: Callable[[SortedBlocks], object],
                   cuts: list[list[float]] | None = None):
-    """What ``fit`` returns for the sorted blocks of ``design``; it runs alike in every task.
+    """What ``fit`` returns for the sorted blocks of ``design``.
 
-    All tasks must run at once, so there are at most as many as the session has
-    cores.  A lost executor makes Spark run the stage again.
+    With a single block ``fit`` runs beside it in one task, else on the driver,
+    with one or more jobs a step.
     """
     many = design.schema[cell_col].dataType.typeName() == "array"
     member = F.col(cell_col) if many else F.array(F.col(cell_col))
@@ -112,7 +110,7 @@ def fit_on_blocks(design: DataFrame, features: list[str], cell_col: str, time: s
     groups = rows.groupBy("cells").count().collect()
     cells = sorted({c for g in groups for c in g["cells"]})
     p, width = len(features), len(features) + 2 * len(cells)
-    wanted = math.ceil((sum(g["count"] for g in groups) or 1) * width * 8 / BLOCK_BYTES)
+    parts = math.ceil((sum(g["count"] for g in groups) or 1) * width * 8 / BLOCK_BYTES)
     place = {c: i for i, c in enumerate(cells)}
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,52 +135,59 @@ def fit_on_blocks(design: DataFrame, features: list[str], cell_col: str, time: s
         return Block(np.frombuffer(row["time"]), np.frombuffer(row["status"]), np.where(empty, 0.0, x), gaps, empty[:, gaps].astype(float),
                      np.frombuffer(row["member"], np.uint8).reshape(-1, len(cells)).astype(float), bins)
 
-    def run(packed: Iterable) -> Iterator:
-        context = BarrierTaskContext.get()
-
-        def share(found: list) -> list:
-            if len(context.getTaskInfos()) == 1:
-                return found
-            told = context.allGather(b64encode(pickle.dumps(found)).decode())
-            return [s for message in told for s in pickle.loads(b64decode(message))]
-
-        fitted = fit(SortedBlocks(context.partitionId(), [load(row) for row in packed], cells, cuts, share))
-        if context.partitionId() == 0:
-            yield fitted
-
-    parts = min(wanted, design.sparkSession.sparkContext.defaultParallelism)
     packed = rows.repartitionByRange(parts, "time", F.xxhash64("x")).mapInPandas(build, "time binary, status binary, x binary, member binary")
-    return packed.rdd.barrier().mapPartitions(run).collect()[0]
+    if parts == 1:
+        return packed.rdd.mapPartitions(lambda found: [fit(SortedBlocks([load(row) for row in found], cells, cuts))]).collect()[0]
+    # Range partitioning samples the rows, so the numeric blocks are kept rather than built twice.
+    blocks = packed.rdd.map(load).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit(SortedBlocks(blocks, cells, cuts))
+    finally:
+        blocks.unpersist()
 
 
 class SortedBlocks:
-    """A task's blocks, and sums over the blocks of all tasks for every cell."""
+    """Blocks in order of time, as a list or spread over the cluster, and sums over them for every cell."""
 
-    def __init__(self, index: int, own: list[Block], cells: list[str], cuts: list[list[float]] | None, share: Callable[[list], list]):
-        self.index, self.own, self.cells, self.cuts, self.share = index, own, cells, cuts, share
+    def __init__(self, blocks: list[Block] | RDD, cells: list[str], cuts: list[list[float]] | None):
+        self.blocks, self.cells, self.cuts = blocks, cells, cuts
         self._measure()
 
     def each(self, sums: Callable[[int, Block], object]) -> list:
         """``sums`` of every block, in order of time."""
-        return self.share([(self.index, sums(self.index, b)) for b in self.own])
+        if isinstance(self.blocks, list):
+            return [(i, sums(i, b)) for i, b in enumerate(self.blocks)]
+        return self.blocks.mapPartitionsWithIndex(lambda i, found: [(i, sums(i, b)) for b in found]).collect()
+
+    def total(self, sums: Callable[[int, Block], np.ndarray]) -> np.ndarray:
+        """``sums`` added up over all blocks."""
+        if isinstance(self.blocks, list):
+            return sum(sums(i, b) for i, b in enumerate(self.blocks))
+        return self.blocks.mapPartitionsWithIndex(lambda i, found: [sums(i, b) for b in found]).treeReduce(np.add)
 
     def _measure(self) -> None:
         """Sizes, means and sums of squares per cell, and where blocks share a time."""
         def sums(_: int, b: Block):
-            squares = b.member.T @ (b.x * b.x)
-            return b.time[0], b.time[-1], b.events[b.start == 0].sum(axis=0), b.products(b.member), b.lost(b.member), squares, b.events.sum(axis=0)
+            return np.hstack([b.products(b.member), b.lost(b.member), b.member.T @ (b.x * b.x), b.events.sum(axis=0)[:, None]])
 
-        found = self.each(sums)
+        found = self.each(lambda _, b: (b.time[0], b.time[-1], b.events[b.start == 0].sum(axis=0)))
         self.order = {index: at for at, (index, _) in enumerate(found)}
-        first, last, at_first, sums_x, lost, squares, events = zip(*(s for _, s in found)) if found else ([],) * 7
-        total, gaps = sum(sums_x), sum(lost)
+        first, last, at_first = zip(*(s for _, s in found)) if found else ([],) * 3
+        all_sums = self.total(sums)
+        p = (all_sums.shape[1] - 2) // 3
+        total, gaps, squares, events = np.split(all_sums, [p + 1, 2 * p + 1, 3 * p + 1], axis=1)
         self.size = total[:, -1]
         seen = self.size[:, None] - gaps
         self.mean = np.divide(total[:, :-1], seen, out=np.zeros_like(gaps), where=seen > 0)
-        self.square = sum(squares) - seen * self.mean**2
-        self.events = sum(events)
-        self.ties = np.array([[q < p and last[q] == first[p] for q in range(len(found))] for p in range(len(found))], dtype=float)
-        self.events_after = np.array([sum((at_first[q] for q in range(p + 1, len(found)) if first[q] == last[p]), np.zeros(len(self.cells))) for p in range(len(found))])
+        self.square = squares - seen * self.mean**2
+        self.events = events[:, 0]
+        # Whether a block goes on with the time that ended the one before, and whether it has one time only.
+        self.joined = [p > 0 and last[p - 1] == first[p] for p in range(len(found))]
+        self.single = [a == b for a, b in zip(first, last)]
+        self.events_after = np.zeros((len(found), len(self.cells)))
+        for p in range(len(found) - 2, -1, -1):
+            if self.joined[p + 1]:
+                self.events_after[p] = at_first[p + 1] + self.single[p + 1] * self.events_after[p + 1]
 
     def predictor(self, models: dict) -> Predictor:
         own = [models[c] for c in self.cells]
@@ -214,11 +219,11 @@ class SortedBlocks:
                 z = (np.log(b.time)[:, None] - state(b)) / state.sigma
                 return collect(b, -aft_slopes(family, z, b.status[:, None])[0] / state.sigma * b.member)
 
-            total = sum(s for _, s in self.each(sums))
+            total = self.total(sums)
         if not stumps:
             return total
         if not hasattr(self, "counts"):
-            self.counts = self._filled(sum(s for _, s in self.each(lambda _, b: b.histogram(b.member, bins))))
+            self.counts = self._filled(self.total(lambda _, b: b.histogram(b.member, bins)))
         return np.stack([self._filled(total), self.counts], axis=-1)
 
     def _filled(self, histogram: np.ndarray) -> np.ndarray:
@@ -231,7 +236,11 @@ class SortedBlocks:
     def _offsets(self, totals: np.ndarray, at_last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sums over later blocks, and over rows of earlier blocks that share a block's first time."""
         later = np.cumsum(totals[::-1], axis=0)[::-1] - totals
-        return later, np.tensordot(self.ties, at_last, axes=1)
+        tied = np.zeros_like(at_last)
+        for p in range(1, len(tied)):
+            if self.joined[p]:
+                tied[p] = at_last[p - 1] + self.single[p - 1] * tied[p - 1]
+        return later, tied
 
     def _cox(self, state: Predictor, collect: Callable) -> np.ndarray:
         order, after = self.order, self.events_after
@@ -243,21 +252,26 @@ class SortedBlocks:
         found = [s for _, s in self.each(masses)]
         later, tied = self._offsets(np.stack([s[0] for s in found]), np.stack([s[1] for s in found]))
 
-        def sums(index: int, b: Block):
+        def shares(index: int, b: Block):
             at = order[index]
             e = np.exp(state(b)) * b.member
             risk = (np.cumsum(e[::-1], axis=0)[::-1] + later[at])[b.start]
             risk[b.start == 0] += tied[at]
             share = np.divide(b.events, risk, out=np.zeros_like(e), where=b.events > 0)
-            hazard = np.cumsum(share, axis=0)[b.end]
-            hazard[b.end == len(e) - 1] += np.divide(after[at], risk[-1], out=np.zeros(e.shape[1]), where=after[at] > 0)
-            return collect(b, b.events - e * hazard), collect(b, e), share.sum(axis=0)
+            return e, share, risk[-1]
+
+        before = np.zeros((len(found), len(self.cells)))
+        if len(found) > 1:
+            before[1:] = np.cumsum([s for _, s in self.each(lambda i, b: shares(i, b)[1].sum(axis=0))], axis=0)[:-1]
+
+        def sums(index: int, b: Block):
+            at = order[index]
+            e, share, risk = shares(index, b)
+            hazard = np.cumsum(share, axis=0)[b.end] + before[at]
+            hazard[b.end == len(e) - 1] += np.divide(after[at], risk, out=np.zeros(e.shape[1]), where=after[at] > 0)
+            return collect(b, b.events - e * hazard)
 
-        total, before = 0.0, np.zeros(len(self.cells))
-        for _, (own, mass, hazard) in self.each(sums):
-            total = total + own - mass * before.reshape(-1, *[1] * (mass.ndim - 1))
-            before = before + hazard
-        return total
+        return self.total(sums)
 
     def information(self, models: dict) -> np.ndarray:
         """Per cell and feature: the feature's variance within the risk set, summed over events."""
@@ -288,7 +302,7 @@ class SortedBlocks:
                 out.append((risk[:, :p] / risk[:, -1:] - (risk[:, p:-1] / risk[:, -1:]) ** 2).sum(axis=0))
             return np.stack(out)
 
-        return sum(s for _, s in self.each(sums))
+        return self.total(sums)
 
     def log_time(self) -> list[tuple[float, float]]:
         """Mean and spread of the logarithm of time, per cell."""
@@ -296,7 +310,7 @@ class SortedBlocks:
             t = np.log(b.time)
             return np.stack([t @ b.member, (t * t) @ b.member])
 
-        one, two = sum(s for _, s in self.each(sums)) / self.size
+        one, two = self.total(sums) / self.size
         return list(zip(one, np.sqrt(np.maximum(two - one**2, 0))))
 
     def aft_moments(self, models: dict, family: str) -> np.ndarray:
@@ -312,4 +326,4 @@ class SortedBlocks:
             parts = np.stack([np.ones_like(z), -one, -z * one - d, two, z * two + one, z * z * two + z * one])
             return (parts * b.member).sum(axis=1).T
 
-        return sum(s for _, s in self.each(sums))
+        return self.total(sums)

@@ -8,9 +8,9 @@ of a Cox model (Binder and Schumacher 2008).
 Many fits advance together: every row carries a ``cell`` key (a dataset, a
 cross-validation fold, a tuning configuration ...), or several.  Rows are
 sorted by time once and kept as numeric blocks; a boosting step is one or two
-passes over them for all cells at once, and all steps are one Spark job.  Beside
-its block a task holds only model-sized state per cell: coefficients, one
-additive table per feature for stumps, the AFT scale.
+passes over them for all cells at once.  Beside its block a task holds only
+model-sized state per cell: coefficients, one additive table per feature for
+stumps, the AFT scale.
 """
 
 from __future__ import annotations

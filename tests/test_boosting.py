@@ -153,6 +153,13 @@ def test_times_may_span_blocks(design, monkeypatch):
     assert np.allclose(*fits, atol=1e-9) and np.abs(fits[0]).max() > 0.01
 
 
+def test_blocks_stay_small_however_many(design, spark, monkeypatch):
+    df, *_ = design
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 4800 // (4 * spark.sparkContext.defaultParallelism))
+    sizes = blocks.fit_on_blocks(df, ["x1", "x2", "x3"], "cell", "time", "status", lambda data: [n for _, n in data.each(lambda _, b: len(b.time))])
+    assert sum(sizes) == df.count() and len(sizes) > 2 * spark.sparkContext.defaultParallelism
+
+
 def test_held_out_values_do_not_reach_a_fit(design):
     """Gaps are filled from a cell's own rows: changing the others changes nothing."""
     df, *_ = design
