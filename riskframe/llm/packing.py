@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import json
 import os
 from array import array
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.store import stored, table
+from riskframe.llm.vocabulary import encoder
 
-#: Split pattern of byte-level BPE vocabularies.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 #: Ranks are counted within (length, bucket) cells of about this many pieces, so that no common length fills one task.
 CELL_ROWS = 500
@@ -24,45 +21,19 @@ CELL_ROWS = 500
 FRAME_ROWS = 1_000
 
 
-@lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> Callable[[str], list[int]]:
-    """Text to ids for a ``tokenizers`` file's content, special strings read as ordinary text.
-
-    Byte-level BPE without a normaliser runs on ``tiktoken``, which gives the
-    same ids several times faster; any other kind runs on ``tokenizers``.
-    """
-    spec = json.loads(vocabulary)
-    plain = (spec.get("pre_tokenizer") or {}) | {"trim_offsets": None}
-    if spec["model"]["type"] == "BPE" and not spec.get("normalizer") and plain == {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True, "trim_offsets": None}:
-        import tiktoken
-
-        # The alphabet shows printable Latin-1 bytes as themselves and the others from U+0100 on.
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in shown]
-        byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        special = {t["content"] for t in spec.get("added_tokens", [])}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 1024, end_id: int = 0) -> DataFrame:
     """Documents as token pieces of at most ``window`` ids: full windows, then the rest.
 
     Columns: ``doc_id``, ``start`` (ids of the document before the piece),
     ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit).
     ``end_id`` closes each document, so a null or empty text is one piece of
-    one id.
+    one id.  The string of a special token inside a text becomes that token's id.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(vocabulary.value)
+        encode = encoder(vocabulary.value, special=True)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):

@@ -6,20 +6,22 @@ from array import array
 import pytest
 from tokenizers import Tokenizer
 
-from riskframe.llm.packing import combinations, encoder, pack, pack_documents, plan, token_pieces
+from riskframe.llm.packing import combinations, pack, pack_documents, plan, token_pieces
+from riskframe.llm.vocabulary import encoder
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(FILE)
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(FILE)
 
 
-def test_ids_equal_the_tokenizer_library(spark, data_dir, tokenizer):
-    encode = encoder(open(FILE, encoding="utf-8").read())
+@pytest.mark.parametrize("special", [True, False])
+def test_ids_equal_the_tokenizer_library(spark, data_dir, special):
+    encode = encoder(open(FILE, encoding="utf-8").read(), special)
+    tokenizer = Tokenizer.from_file(FILE)
+    tokenizer.encode_special_tokens = not special
     texts = [r.text or "" for r in spark.read.parquet(f"{data_dir}/odd/documents.parquet").limit(250).collect()]
     texts += ["", " ", "a  b\n\n c <|endoftext|> \x1c \x85\xa0 it's 12 3½ 日本語 👩‍👩‍👧 ", "x" * 3000]  # made up for the test
     for text in texts:
@@ -80,7 +82,7 @@ def test_packed_documents_hold_every_id_once(spark, data_dir, tokenizer):
 
 
 def test_small_windows_and_odd_rows(spark, tokenizer):
-    texts = {i: "same words here" for i in range(60)} | {60: None, 61: "", 62: "long text " * 500}
+    texts = {i: "same words here" for i in range(60)} | {60: None, 61: "", 62: "long text " * 500, 63: "a <|endoftext|> b<|endoftext|>"}
     docs = spark.createDataFrame([(i, t, "x", 5) for i, t in texts.items()], "doc_id bigint, text string, length string, offset int")
     check_packing(pack_documents(docs, FILE, 16).collect(), texts, tokenizer, 16)
     assert pack_documents(docs.limit(0), FILE).count() == 0
