@@ -25,7 +25,7 @@ from riskframe.llm.store import stored, table
 from riskframe.llm.vocabulary import byte_level_tokens, encoder
 
 #: Characters merged at a time; bounds the arrays of a task whatever the number of rows in a batch.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 1_000_000
 #: A's tokens after which a long text goes on in another lane, and how many of them are tried for a cut.
 LANE_TOKENS, LANE_TRIES = 1024, 64
 ALIGNED = pa.schema([
