@@ -21,8 +21,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     rates = {value: min(1.0, per_class / size) for value, size in sizes.items()}
     scale = sum(rates[value] * size for value, size in sizes.items()) / max(1, sum(sizes.values()))
-    rate = F.lit(0.0)
+    rate, weight = F.lit(0.0), F.lit(0.0)
     for value in sizes:
         rate = F.when(F.col("label") == value, rates[value]).otherwise(rate)
-    chosen = known.where(seeded_uniform(seed, "doc_id") < rate).withColumn("weight", scale / rate)
+        weight = F.when(F.col("label") == value, scale / rates[value]).otherwise(weight)
+    chosen = known.where(seeded_uniform(seed, "doc_id") < rate).withColumn("weight", weight)
     return docs.drop("label", "weight").join(F.broadcast(chosen), "doc_id")
