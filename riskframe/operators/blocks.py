@@ -23,6 +23,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators import pairs
+
 #: Size that a block aims at, however many there are.
 BLOCK_BYTES = 8 << 20
 
@@ -101,7 +103,7 @@ def fit_on_blocks(design: DataFrame, features: list[str], cell_col: str, time: s
     """What ``fit`` returns for the sorted blocks of ``design``.
 
     With a single block ``fit`` runs beside it in one task, else on the driver,
-    with one or more jobs a step.
+    with one or more jobs a step.  ``None`` if no row trains any cell.
     """
     many = design.schema[cell_col].dataType.typeName() == "array"
     member = F.col(cell_col) if many else F.array(F.col(cell_col))
@@ -109,6 +111,8 @@ def fit_on_blocks(design: DataFrame, features: list[str], cell_col: str, time: s
                          F.array(*[F.col(f).cast("double") for f in features]).alias("x"))
     groups = rows.groupBy("cells").count().collect()
     cells = sorted({c for g in groups for c in g["cells"]})
+    if not cells:
+        return None
     p, width = len(features), len(features) + 2 * len(cells)
     parts = math.ceil((sum(g["count"] for g in groups) or 1) * width * 8 / BLOCK_BYTES)
     place = {c: i for i, c in enumerate(cells)}
@@ -214,6 +218,8 @@ class SortedBlocks:
 
         if family == "cox":
             total = self._cox(state, collect)
+        elif family == "concordance":
+            total = self._concordance(state, collect)
         else:
             def sums(_: int, b: Block):
                 z = (np.log(b.time)[:, None] - state(b)) / state.sigma
@@ -273,6 +279,26 @@ class SortedBlocks:
 
         return self.total(sums)
 
+    def _concordance(self, state: Predictor, collect: Callable) -> np.ndarray:
+        cells = range(len(self.cells))
+
+        def occupied(_: int, b: Block):
+            f, own = state(b), b.member > 0
+            return [pairs.counts(b.time[own[:, c]], b.status[own[:, c]], f[own[:, c], c]) for c in cells]
+
+        # Blocks are sorted by time, so together they hold hardly more places than the grid.
+        found = [part for _, part in self.each(occupied)]
+        slopes = [pairs.slopes([part[c] for part in found]) for c in cells]
+
+        def sums(_: int, b: Block):
+            f, u = state(b), np.zeros_like(b.member)
+            for c, (place, slope) in enumerate(slopes):
+                own = np.flatnonzero(b.member[:, c])
+                u[own, c] = slope[b.status[own].astype(int), np.searchsorted(place, pairs.places(b.time[own], f[own, c]))]
+            return collect(b, u)
+
+        return self.total(sums)
+
     def information(self, models: dict) -> np.ndarray:
         """Per cell and feature: the feature's variance within the risk set, summed over events."""
         state, mean, order = self.predictor(models), self.mean, self.order

@@ -2,8 +2,9 @@
 
 Component-wise gradient boosting (Buehlmann and Hothorn 2007) with linear
 (``bols``) or one-split (``btree``) base learners, for the Cox, Weibull,
-log-logistic and log-normal families, and likelihood-based offset boosting
-of a Cox model (Binder and Schumacher 2008).
+log-logistic and log-normal families and for the smoothed concordance (Mayr and
+Schmid 2014), and likelihood-based offset boosting of a Cox model (Binder and
+Schumacher 2008).
 
 Many fits advance together: every row carries a ``cell`` key (a dataset, a
 cross-validation fold, a tuning configuration ...), or several.  Rows are
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.normal import normal_upper_tail
 from riskframe.operators.blocks import SortedBlocks, fit_on_blocks
 
-FAMILIES = ("cox", "weibull", "loglogistic", "lognormal")
+FAMILIES = ("cox", "concordance", "weibull", "loglogistic", "lognormal")
 AFT_FAMILIES = ("weibull", "loglogistic", "lognormal")
 
 
@@ -209,7 +210,8 @@ def fit_boosting(
     rows that train several fits.  A missing value takes the mean of its
     feature over the cell's own rows.  ``mstop`` and ``nu`` may differ per cell;
     with ``snapshot_steps`` the state after those step counts is kept, so one
-    run scores every step count of a tuning grid.
+    run scores every step count of a tuning grid.  A design without rows gives a
+    model without cells.
     """
     if spec.family not in FAMILIES:
         raise ValueError(f"unknown family {spec.family!r}")
@@ -258,7 +260,7 @@ def fit_boosting(
                 snaps.update({(cells[i], step): models[cells[i]].copy() for i in active})
         return models, snaps
 
-    models, snaps = fit_on_blocks(design, features, cell_col, time, status, fit, cuts)
+    models, snaps = fit_on_blocks(design, features, cell_col, time, status, fit, cuts) or ({}, {})
     return BoostedSurvival(spec.family, spec.learner, features, models, snaps, cuts)
 
 
@@ -383,7 +385,7 @@ def fit_likelihood_boost(
                     snaps[(c, step)] = m.copy()
         return standard, snaps, scale
 
-    standard, snaps, scale = fit_on_blocks(design, features, cell_col, time, status, fit)
+    standard, snaps, scale = fit_on_blocks(design, features, cell_col, time, status, fit) or ({}, {}, {})
     return BoostedSurvival("cox", "bols", features, standard, snaps, None, scale)
 
 

@@ -81,6 +81,25 @@ def boost_lognormal_job(spark: SparkSession, folder: str) -> DataFrame:
     return boost_linear_job(spark, folder, "lognormal")
 
 
+# ---------------------------------------------------------------------------
+# Concordance boosting
+
+
+def _concordance_risk(rows: DataFrame) -> DataFrame:
+    model = fit_boosting(rows, COHORT_NUMERIC, BoostSpec(family="concordance"))
+    return model.risk(rows).select("dataset", "row_id", "risk")
+
+
+def boost_cindex_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosting of the censoring-weighted concordance (100 steps, nu 0.1) on all valid rows of d1: a ranking score per row."""
+    return _concordance_risk(dataset_cell(spark, folder, FLAGSHIP_DATASET)).select("row_id", "risk")
+
+
+def concordance_boost_grid_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Concordance boosting of every dataset at once, one model each: a ranking score for every valid row."""
+    return _concordance_risk(valid_cohort_rows(spark, folder).withColumn("cell", F.col("dataset")))
+
+
 # ---------------------------------------------------------------------------
 # Stumps, per dataset
 

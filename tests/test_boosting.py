@@ -198,3 +198,40 @@ def test_stumps_take_missing_values_as_the_mean(design):
     assert model.cells["only"].fill[0] == pytest.approx(mean) and np.abs(model.cells["only"].tables).max() > 0
     risks = [{r.risk for r in model.risk(d).where("x2 >= 0.8 and x2 < 0.9").collect()} for d in (gaps, gaps.na.fill(mean, ["x1"]))]
     assert risks[0] == risks[1]
+
+
+def numpy_concordance_boost(X, time, status, steps, nu=0.1):
+    """The definition over all pairs of rows."""
+    time, n = np.ceil(time), len(time)
+    censoring = np.array([np.prod([1 - ((time == s) & (status == 0)).sum() / (time >= s).sum() for s in np.unique(time[time <= t])]) for t in time])
+    pair = (time[:, None] < time) * (status / np.where(status == 1, censoring, 1) ** 2)[:, None]
+    pair *= n / pair.sum()
+    f = np.zeros(n)
+    for _ in range(steps):
+        r = np.floor(f / 0.01 + 0.5) * 0.01
+        s = 1 / (1 + np.exp(-(r[:, None] - r) / 0.1))
+        each = pair * s * (1 - s) / 0.1
+        u = each.sum(axis=1) - each.sum(axis=0)
+        fits = [np.polyval(np.polyfit(x, u, 1), x) for x in X.T]
+        f += nu * min(fits, key=lambda fit: ((u - fit) ** 2).sum())
+    return f
+
+
+@pytest.mark.parametrize("block_bytes", [8 << 20, 1500])
+def test_concordance_boosting_matches_all_pairs(design, monkeypatch, block_bytes):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block_bytes)
+    df, X, time, status = design
+    rows = df.withColumn("time", F.col("time") - 0.25)
+    model = fit_boosting(rows, ["x1", "x2", "x3"], BoostSpec(family="concordance", mstop=12))
+    m = model.cells["only"]
+    assert np.allclose(m.intercept + X @ m.beta, numpy_concordance_boost(X, time, status, 12), atol=1e-8)
+    moved = fit_boosting(rows.withColumn("x1", F.col("x1") + 7), ["x1", "x2", "x3"], BoostSpec(family="concordance", mstop=12)).cells["only"]
+    assert np.allclose(moved.beta, m.beta, atol=1e-8)
+
+
+@pytest.mark.parametrize("spec", [BoostSpec(), BoostSpec("concordance"), BoostSpec("weibull"), BoostSpec(learner="btree")])
+def test_no_rows_give_a_model_without_cells(design, spec):
+    df = design[0].limit(0)
+    model = fit_boosting(df, ["x1", "x2"], spec)
+    assert model.cells == {} and model.risk(df).count() == 0
+    assert fit_likelihood_boost(df, ["x1"]).cells == {}
