@@ -30,7 +30,7 @@ from riskframe.operators.tuning import archive_mean, best_config, search_grid
 from riskframe.plans.credit import credit_label_table
 from riskframe.operators.features import SurvivalFeatures
 from riskframe.plans.evaluate import Task, cohort_task, icu_task
-from riskframe.session import output_root
+from riskframe.session import output_root, path_exists
 from riskframe.sources.tables import read_table
 
 OUTER_SEED = 20210314
@@ -52,12 +52,6 @@ def keyed_dir(spark: SparkSession, job: str, folder: str, *parts) -> str:
     return f"{output_root(spark)}/{job}/{key}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def boost_grid(spark: SparkSession, folder: str, learner: str = "boost_cox", resolution: int = 5) -> list[dict]:
     """Configurations of a boosting learner: config_id, mstop, nu (a table of resolution^2 rows)."""
     ranges = read_table(spark, folder, "param_ranges").where(F.col("learner") == learner)
@@ -101,21 +95,21 @@ def grid_scores(design: DataFrame, test: DataFrame, features: list[str], grid: l
     return c.select("prefix", F.col("mstop").cast("int"), nu_col.alias("nu"), "cindex")
 
 
-def cross_scores(task: Task, rows: DataFrame, grid: list[dict], k: int, seed: int) -> DataFrame:
+def cross_scores(task: Task, rows: DataFrame, grid: list[dict], k: int, seed: int, family: str = "cox") -> DataFrame:
     """Mean concordance of every configuration over k folds of ``rows``: mstop, nu, score."""
     folded = kfold_assign(rows, ["task"], k, seed)
     others = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col("fold"))
     feats = SurvivalFeatures(task.numeric, task.factors, keep=["prefix", "time", "status"]).fit(rows)
     train = feats.transform(folded.withColumn("prefix", F.transform(others, lambda f: f.cast("string"))))
     test = feats.transform(folded.withColumn("prefix", F.col("fold").cast("string")))
-    return grid_scores(train, test, feats.feature_names, grid).groupBy("mstop", "nu").agg(F.avg("cindex").alias("score"))
+    return grid_scores(train, test, feats.feature_names, grid, family).groupBy("mstop", "nu").agg(F.avg("cindex").alias("score"))
 
 
-def refit(task: Task, train: DataFrame, mstop: int, nu: float):
-    """Cox boosting of one configuration on all of ``train``: the encoder and the model, whose cell is ``all``."""
+def refit(task: Task, train: DataFrame, mstop: int, nu: float, family: str = "cox"):
+    """Boosting of one configuration on all of ``train``: the encoder and the model, whose cell is ``all``."""
     feats = SurvivalFeatures(task.numeric, task.factors, keep=["cell", "time", "status"]).fit(train)
     design = feats.transform(train.withColumn("cell", F.lit("all")))
-    return feats, fit_boosting(design, feats.feature_names, BoostSpec(family="cox"), mstop=mstop, nu=nu)
+    return feats, fit_boosting(design, feats.feature_names, BoostSpec(family=family), mstop=mstop, nu=nu)
 
 
 def d1_task(spark: SparkSession, folder: str) -> Task:
@@ -144,7 +138,7 @@ def nested_boost_tuning(spark: SparkSession, folder: str, task: Task, out: str,
         table = spark.createDataFrame(archive, "mstop int, nu double, inner_score double, selected boolean, outer_score double")
         table.coalesce(1).write.mode("overwrite").parquet(f"{out}/outer_fold={fold}")
 
-    todo = [o for o in range(1, k_outer + 1) if not _exists(spark, f"{out}/outer_fold={o}/_SUCCESS")]
+    todo = [o for o in range(1, k_outer + 1) if not path_exists(spark, f"{out}/outer_fold={o}/_SUCCESS")]
     with ThreadPoolExecutor(max_workers=k_outer) as pool:
         list(pool.map(tune, todo))
     rows.unpersist()
@@ -242,7 +236,7 @@ def rebalance_archive(spark: SparkSession, folder: str, learner: str = "logistic
 def archive_mean_job(spark: SparkSession, folder: str) -> DataFrame:
     """Mean inner AUC per oversampling ratio across the outer folds of a nested tuning of logistic regression."""
     out = keyed_dir(spark, "rebalance_archive", folder, "logistic", OUTER_SEED, INNER_SEED)
-    if not _exists(spark, f"{out}/_SUCCESS"):
+    if not path_exists(spark, f"{out}/_SUCCESS"):
         rebalance_archive(spark, folder).write.mode("overwrite").parquet(out)
     archive = spark.read.parquet(out)
     return archive_mean(archive, ["ratio"], maximise=True)

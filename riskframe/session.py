@@ -1,9 +1,9 @@
 """Session-level settings shared by all jobs: checkpoint and output folders.
 
-Jobs cut long lineages with ``DataFrame.checkpoint()`` and write their tables
-below the cluster's shared checkpoint folder (``spark.checkpoint.dir``).  The
-folder is read from the session; a private one is created only for local
-sessions that have none, as in tests.
+Jobs write the tables that cut their plans, and those they keep, below the
+cluster's shared checkpoint folder (``spark.checkpoint.dir``).  The folder is
+read from the session; a private one is created only for local sessions that
+have none, as in tests.
 """
 
 from __future__ import annotations
@@ -52,3 +52,9 @@ def output_root(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; runs never overwrite each other."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reaches."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
