@@ -18,9 +18,10 @@ from riskframe.operators.boosting import AFT_FAMILIES, BoostSpec, aft_survival,
 from riskframe.operators.curves import km_table, step_lookup, valid_survival_rows
 from riskframe.operators.features import SurvivalFeatures
 from riskframe.operators.metrics import concordance, integrated_brier
+from riskframe.operators.model_store import SurvivalModel
 from riskframe.operators.sampling import kfold_assign
 from riskframe.operators.tuning import score_summary
-from riskframe.plans.models import COHORT_FACTORS, COHORT_NUMERIC, WIDE_FEATURES
+from riskframe.plans.models import COHORT_FACTORS, COHORT_NUMERIC, PREDICTION_TIMES, WIDE_FEATURES
 from riskframe.session import new_job_dir
 from riskframe.sources.tables import read_table
 
@@ -219,22 +220,16 @@ FIT_PREDICT_LEARNERS = ["boost_cox", "boost_trees", "cox_likelihood_boost"]
 
 
 def fit_predict_collection_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per dataset, three boosted learners fitted on training rows; risk for each valid test row, written by learner and dataset."""
+    """Per dataset, three boosted learners fitted on training rows and stored; the stored models' risk for each
+    valid test row, written by learner and dataset."""
     task = cohort_task(spark, folder)
-    train = task.rows.where(F.col("split") == "train").withColumn("cell", F.col("task"))
-    test = task.rows.where(F.col("split") == "test").withColumn("cell", F.col("task"))
+    train, test = task.rows.where("split = 'train'"), task.rows.where("split = 'test'")
     out = new_job_dir(spark, "fit_predict_collection")
 
     def run(learner: str):
-        encoding = "codes" if learner == "boost_trees" else "onehot"
-        feats = _encode(task, train, encoding)
-        design = feats.transform(train)
-        if learner == "cox_likelihood_boost":
-            model = fit_likelihood_boost(design, feats.feature_names, stepno=100)
-        else:
-            model = fit_boosting(design, feats.feature_names, LEARNER_SPECS[learner])
-        model.coefficients(spark).write.mode("errorifexists").parquet(f"{out}/models/{learner}")
-        scored = model.risk(feats.transform(test))
+        path = f"{out}/models/{learner}"
+        SurvivalModel.fit(train, task.numeric, task.factors, "task", LEARNER_SPECS.get(learner)).save(spark, path)
+        scored = SurvivalModel.load(spark, path).risk(test, "task", ["task", "row_id"])
         return scored.select(F.lit(learner).alias("learner"), F.col("task").alias("dataset"), "row_id", "risk")
 
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -242,3 +237,19 @@ def fit_predict_collection_job(spark: SparkSession, folder: str) -> DataFrame:
     preds = parts[0].unionByName(parts[1]).unionByName(parts[2])
     preds.write.mode("errorifexists").partitionBy("learner", "dataset").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions").select("learner", "dataset", "row_id", "risk")
+
+
+def challenge_entry_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival curves for every test row of the collection, from stored Cox models, written as one file.
+
+    One model per dataset is fitted on valid training rows.  Test rows are
+    predicted whatever their time and status, by the reloaded models alone.
+    """
+    out = new_job_dir(spark, "challenge_entry")
+    task = cohort_task(spark, folder)
+    train = task.rows.where("split = 'train'")
+    SurvivalModel.fit(train, task.numeric, task.factors, "task", LEARNER_SPECS["boost_cox"]).save(spark, f"{out}/models")
+    test = read_table(spark, folder, "cohort_rows").where("split = 'test'").withColumn("v7", F.upper(F.trim("v7")))
+    curves = SurvivalModel.load(spark, f"{out}/models").survival(test, "dataset", ["dataset", "row_id"], PREDICTION_TIMES)
+    curves.coalesce(1).write.parquet(f"{out}/entry")
+    return spark.read.parquet(f"{out}/entry")

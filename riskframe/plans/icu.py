@@ -49,6 +49,5 @@ def impute_then_tune_icu_job(spark: SparkSession, folder: str, folds: int = 3) -
     archive.write.mode("overwrite").parquet(f"{out}/archive")
     best = spark.read.parquet(f"{out}/archive").orderBy(F.desc_nulls_last("score"), "mstop").first()
     features, model = refit(task, train, best["mstop"], best["nu"], "weibull")
-    features.keep.append("row_id")
     held_out = imputer.transform(parts.where("part = 'test'").drop("part"))
-    return model.risk(features.transform(held_out.withColumn("cell", F.lit("all")))).select("row_id", "risk")
+    return model.risk(features.apply(held_out.withColumn("cell", F.lit("all")), ["row_id", "cell"])).select("row_id", "risk")
