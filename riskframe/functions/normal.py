@@ -1,4 +1,4 @@
-"""Standard normal density, distribution and upper tail as Column expressions.
+"""Standard normal distribution and upper tail as Column expressions, and the tail on arrays.
 
 Spark has no ``erf``; the distribution uses the complementary error function
 approximation of Numerical Recipes (``erfcc``, relative error below 1.2e-7),
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +47,8 @@ def normal_upper_tail(z: Column) -> Column:
 
 def normal_cdf(z: Column) -> Column:
     return F.lit(1.0) - normal_upper_tail(z)
+
+
+def normal_tail(z: np.ndarray) -> np.ndarray:
+    """1 - Phi(z) for each number of an array."""
+    return 0.5 * np.fromiter(map(math.erfc, (z / math.sqrt(2)).ravel()), float, z.size).reshape(z.shape)

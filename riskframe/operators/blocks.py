@@ -23,6 +23,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.normal import normal_tail
 from riskframe.operators import pairs
 
 #: Size that a block aims at, however many there are.
@@ -81,7 +82,7 @@ class Predictor:
 
 def normal_hazard(z: np.ndarray) -> np.ndarray:
     """Hazard of the standard normal, density over upper tail."""
-    tail = 0.5 * np.fromiter(map(math.erfc, (z / math.sqrt(2)).ravel()), float, z.size).reshape(z.shape)
+    tail = normal_tail(z)
     far = z > 25
     return np.where(far, z + 1 / np.where(far, z, 1), np.exp(-0.5 * np.minimum(z * z, 1400)) / math.sqrt(2 * math.pi) / np.maximum(tail, 1e-300))
 

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.boosting import AFT_FAMILIES, BoostSpec, aft_survival, breslow_baseline, fit_boosting, fit_likelihood_boost
-from riskframe.operators.curves import km_table, step_lookup, valid_survival_rows
+from riskframe.operators.boosting import AFT_FAMILIES, BoostSpec, fit_boosting
+from riskframe.operators.curve_scores import SharedCurve, breslow_curves, integrated_brier_of_models, kaplan_meier_curves
+from riskframe.operators.curves import valid_survival_rows
 from riskframe.operators.features import SurvivalFeatures
-from riskframe.operators.metrics import concordance, integrated_brier
+from riskframe.operators.metrics import concordance
 from riskframe.operators.model_store import SurvivalModel
 from riskframe.operators.sampling import kfold_assign
 from riskframe.operators.tuning import score_summary
@@ -26,8 +28,6 @@ from riskframe.session import new_job_dir
 from riskframe.sources.tables import read_table
 
 CV_SEED = 20210314
-#: Times at which fitted models' curves are scored, so that they grow with the rows alone.
-GRID_POINTS = 50
 LEARNER_SPECS = {
     "boost_cox": BoostSpec(family="cox"),
     "boost_weibull": BoostSpec(family="weibull"),
@@ -69,115 +69,69 @@ def wide_task(spark: SparkSession, folder: str) -> Task:
 
 
 # ---------------------------------------------------------------------------
-# Cells
+# Cross-validation
 
 
-def with_folds(rows: DataFrame, k: int, seed: int = CV_SEED) -> DataFrame:
-    return kfold_assign(rows, ["task"], k, seed)
+def _fold_rows(task: Task, k: int, seed: int, out: str) -> DataFrame:
+    """The task's rows with their test fold, written once; every learner reads the same folds."""
+    kfold_assign(task.rows, ["task"], k, seed).write.parquet(out)
+    return task.rows.sparkSession.read.parquet(out)
 
 
-def training_cells(rows: DataFrame, k: int) -> DataFrame:
-    """Each row with the cells it trains, one per other fold: task|test fold."""
-    others = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda f: f != F.col("fold"))
-    return rows.withColumn("cell", F.transform(others, lambda f: F.concat_ws("|", "task", f.cast("string"))))
+def _cells(learner: str, fold: F.Column) -> F.Column:
+    return F.concat_ws("|", F.lit(learner), "task", fold.cast("string"))
 
 
-def test_cells(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cell", F.concat_ws("|", "task", F.col("fold").cast("string")))
-
-
-def _encode(task: Task, train: DataFrame, encoding: str = "onehot"):
-    keep = [c for c in ("row_id", "task", "fold", "cell", "time", "status") if c in train.columns]
-    feats = SurvivalFeatures(task.numeric, task.factors, keep=keep, factor_encoding=encoding).fit(train)
-    return feats
-
-
-# ---------------------------------------------------------------------------
-# Learners in cross-validation
-
+def _fit_folds(task: Task, rows: DataFrame, k: int, learner: str, curves: bool) -> tuple[DataFrame, dict[str, SharedCurve]]:
+    """Test rows of all folds with ``f`` and ``risk``, each from the fit on the other folds, and what the fits' curves share."""
+    others = F.filter(F.sequence(F.lit(1), F.lit(k)), lambda fold: fold != F.col("fold"))
+    train = rows.withColumn("cell", F.transform(others, lambda fold: _cells(learner, fold)))
+    test = rows.withColumn("cell", _cells(learner, F.col("fold")))
+    keep = ["row_id", "cell", "time", "status"]
+    if learner == "kaplan_meier":
+        found = kaplan_meier_curves(train.select(F.explode("cell").alias("cell"), "time", "status")) if curves else {}
+        return test.select(*keep, F.lit(0.0).alias("f"), F.lit(0.0).alias("risk")), found
+    spec = LEARNER_SPECS[learner]
+    features = SurvivalFeatures(task.numeric, task.factors, factor_encoding="codes" if spec.learner == "btree" else "onehot").fit(rows)
+    design = features.apply(train, keep)
+    model = fit_boosting(design, features.feature_names, spec)
+    scored = model.predict(features.apply(test, keep), out="f")
+    found = {}
+    if curves and spec.family == "cox":
+        found = breslow_curves(model.predict(design.withColumn("cell", F.explode("cell")), out="f"))
+    elif curves:
+        found = {cell: SharedCurve(spec.family, sigma=m.sigma) for cell, m in model.cells.items()}
+    sign = -1.0 if spec.family in AFT_FAMILIES else 1.0
+    return scored.select(*keep, "f", (F.lit(sign) * F.col("f")).alias("risk")), found
+
+
+def score_folds(spark: SparkSession, tasks: list[Task], k: int, learners: list[str], measures: tuple[str, ...], out: str,
+                seed: int = CV_SEED) -> DataFrame:
+    """One row per task, learner, fold and measure ('cindex', 'ibs').
+
+    All learners' predictions go to one table below ``out``, which is then
+    scored once per measure.  Fits run side by side, as they are independent.
+    """
+    with ThreadPoolExecutor(max_workers=len(learners) + len(tasks)) as pool:
+        rows = list(pool.map(lambda i: _fold_rows(tasks[i], k, seed, f"{out}/folds/{i}"), range(len(tasks))))
 
-def cv_predictions(task: Task, k: int, learners: list[str], seed: int = CV_SEED, threads: int = 4):
-    """Per learner: test rows (cell, task, fold, row_id, time, status, risk) and the fitted objects."""
-    folded = with_folds(task.rows, k, seed).cache()
-    train = training_cells(folded, k)
-    test = test_cells(folded)
-    results = {}
+        def run(job: tuple[int, str]) -> dict[str, SharedCurve]:
+            i, learner = job
+            scored, curves = _fit_folds(tasks[i], rows[i], k, learner, "ibs" in measures)
+            scored.write.parquet(f"{out}/predictions/part={i}-{learner}")
+            return curves
 
-    def run(learner: str):
-        if learner == "kaplan_meier":
-            return learner, ("km", km_table(train.select(F.explode("cell").alias("cell"), "time", "status"), ["cell"]), None, None)
-        spec = LEARNER_SPECS.get(learner)
-        encoding = "codes" if spec is not None and spec.learner == "btree" else "onehot"
-        feats = _encode(task, train, encoding)
-        design = feats.transform(train)
-        if learner == "cox_likelihood_boost":
-            model = fit_likelihood_boost(design, feats.feature_names)
-        else:
-            model = fit_boosting(design, feats.feature_names, spec)
-        return learner, ("boost", model, feats, design)
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        for learner, fitted in pool.map(run, learners):
-            results[learner] = fitted
-    out = {}
-    for learner, (kind, obj, feats, design) in results.items():
-        if kind == "km":
-            out[learner] = (test.withColumn("risk", F.lit(0.0)), obj, None, None)
-        else:
-            scored = obj.risk(feats.transform(test))
-            out[learner] = (scored, obj, feats, design)
-    return out, test
-
-
-def curves_at_grid(learner: str, fitted, test: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """(rows, curves, grid) for integrated Brier.
-
-    Kaplan-Meier has one whole curve per cell, scored at all distinct times.  Other
-    learners predict each test row's survival at ``GRID_POINTS`` quantiles of its
-    cell's times, first and last included, and are scored at just those.
-    """
-    scored, obj, feats, design = fitted
-    rows = test.select("cell", "row_id", "time", "status")
-    shares = [i / (GRID_POINTS - 1) for i in range(GRID_POINTS)]
-    grid = test.groupBy("cell").agg(F.array_distinct(F.percentile_approx("time", shares)).alias("t")).select("cell", F.explode("t").alias("t"))
-    if learner == "kaplan_meier":
-        return rows, obj.select("cell", F.col("time").alias("t"), "surv"), None
-    f = obj.predict(feats.transform(test), out="_f").select("cell", "row_id", "_f")
-    if obj.family in AFT_FAMILIES:
-        sigma = F.element_at(
-            F.create_map(*[x for c, m in obj.cells.items() for x in (F.lit(c), F.lit(float(m.sigma)))]), F.col("cell")
-        )
-        curves = f.join(grid, on="cell").select(
-            "cell", "row_id", "t", aft_survival(obj.family, (F.log("t") - F.col("_f")) / sigma).alias("surv")
-        )
-        return rows, curves, grid
-    base = breslow_baseline(obj, design)
-    h = step_lookup(base, grid, ["cell"], "time", ["H0"], "t", default=0.0)
-    curves = f.join(h, on="cell").select("cell", "row_id", "t", F.exp(-F.col("H0") * F.exp("_f")).alias("surv"))
-    return rows, curves, grid
-
-
-def score_cv(task: Task, k: int, learners: list[str], measures: tuple[str, ...] = ("cindex",),
-             seed: int = CV_SEED) -> DataFrame:
-    """One row per task, learner, fold and measure."""
-    preds, test = cv_predictions(task, k, learners, seed)
+        curves = {cell: c for found in pool.map(run, [(i, x) for i in range(len(tasks)) for x in learners]) for cell, c in found.items()}
+    scored = spark.read.parquet(f"{out}/predictions")
     parts = []
-    for learner, fitted in preds.items():
-        scored = fitted[0]
-        if "cindex" in measures:
-            c = concordance(scored, ["task", "fold"], risk="risk")
-            parts.append(c.select("task", F.lit(learner).alias("learner"), F.col("fold").cast("int"),
-                                  F.lit("cindex").alias("measure"), F.col("cindex").alias("score")))
-        if "ibs" in measures:
-            rows, curves, grid = curves_at_grid(learner, fitted, test)
-            ib = integrated_brier(rows, curves, ["cell"], grid=grid)
-            parts.append(ib.select(F.split("cell", r"\|").getItem(0).alias("task"), F.lit(learner).alias("learner"),
-                                   F.split("cell", r"\|").getItem(1).cast("int").alias("fold"),
-                                   F.lit("ibs").alias("measure"), F.col("ibs").alias("score")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if "cindex" in measures:
+        parts.append(concordance(scored, ["cell"], risk="risk").select("cell", F.lit("cindex").alias("measure"), F.col("cindex").alias("score")))
+    if "ibs" in measures:
+        parts.append(integrated_brier_of_models(scored, curves).select("cell", F.lit("ibs").alias("measure"), F.col("ibs").alias("score")))
+    names = F.split("cell", r"\|")
+    return reduce(DataFrame.unionByName, parts).select(
+        names[1].alias("task"), names[0].alias("learner"), names[2].cast("int").alias("fold"), "measure", "score"
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -186,10 +140,8 @@ def score_cv(task: Task, k: int, learners: list[str], measures: tuple[str, ...]
 
 def cross_validate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Three-fold concordance of Kaplan-Meier and Cox boosting on every dataset of the collection and the ICU table."""
-    learners = ["kaplan_meier", "boost_cox"]
-    a = score_cv(cohort_task(spark, folder), 3, learners)
-    b = score_cv(icu_task(spark, folder), 3, learners)
-    return a.unionByName(b).select("task", "learner", "fold", "measure", "score")
+    tasks = [cohort_task(spark, folder), icu_task(spark, folder)]
+    return score_folds(spark, tasks, 3, ["kaplan_meier", "boost_cox"], ("cindex",), new_job_dir(spark, "cross_validate"))
 
 
 BENCHMARK_LEARNERS = ["kaplan_meier", "boost_cox", "boost_weibull", "boost_lognormal", "boost_loglogistic"]
@@ -198,10 +150,8 @@ BENCHMARK_LEARNERS = ["kaplan_meier", "boost_cox", "boost_weibull", "boost_logno
 def benchmark_collection_job(spark: SparkSession, folder: str) -> DataFrame:
     """Concordance and integrated Brier per fold of five learners on all eight datasets; writes scores and summary."""
     tasks = [cohort_task(spark, folder), icu_task(spark, folder), wide_task(spark, folder)]
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        parts = list(pool.map(lambda t: score_cv(t, 3, BENCHMARK_LEARNERS, ("cindex", "ibs")), tasks))
-    scores = parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumnRenamed("task", "dataset")
     out = new_job_dir(spark, "benchmark_collection")
+    scores = score_folds(spark, tasks, 3, BENCHMARK_LEARNERS, ("cindex", "ibs"), out).withColumnRenamed("task", "dataset")
     scores.write.mode("errorifexists").parquet(f"{out}/scores")
     written = spark.read.parquet(f"{out}/scores")
     score_summary(written, ["dataset", "learner", "measure"]).write.mode("errorifexists").parquet(f"{out}/summary")
