@@ -55,10 +55,11 @@ def myers(pattern: str, text: str) -> tuple[int, int]:
 
 
 class Searcher:
-    """Looks for items within an edit budget of ``error_rate`` times their length."""
+    """Looks for items within an edit budget of ``error_rate`` times their length; those under ``min_chars`` as whole words, without edits."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(item_id, text, int(len(text) * error_rate)) for item_id, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [(item_id, text, int(len(text) * error_rate) if len(text) >= min_chars else 0) for item_id, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -77,6 +78,10 @@ class Searcher:
             for n, offset in where:
                 _, item, budget = self.items[n]
                 start = last + 1 - size - offset
+                if len(item) < self.min_chars:
+                    if f" {text[max(0, start - 1):last + 2]} ".find(f" {item} ") >= 0:
+                        best.setdefault(n, (0, start, last + 1))
+                    continue
                 # The region last looked at also covers matches that start up to a budget later.
                 if 0 <= start - looked.get(n, start + 1) <= budget or best.get(n, (1,))[0] == 0:
                     continue
@@ -106,8 +111,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
 
     Columns: ``doc_id``, ``item_id``, ``distance`` and ``start``/``end``, the
     span in the text of the item's best match.  Items of under ``min_chars``
-    characters are too common to tell a leak and are not searched for; null and
-    empty texts hold nothing.  Repeated rows give repeated results.
+    characters must occur as whole words and without edits; whether such a short
+    match is a leak is for the caller to decide.  Null and empty texts hold
+    nothing, and items without a word are in no text.  Repeated rows give repeated
+    results.
 
     Items go to the tasks in blocks of bounded size, with one pass over the
     documents for each block.
@@ -119,17 +126,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, min_
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        wanted = [(r.item_id, text) for r in rows if len(text := normalised(r.text)) >= min_chars]
-        hits = _scan(texts, sorted(wanted, key=str), error_rate)
+        wanted = [(r.item_id, text) for r in rows if (text := normalised(r.text))]
+        hits = _scan(texts, sorted(wanted, key=str), error_rate, min_chars)
         found.append(hits if blocks == 1 else stored(hits, "leaks"))
     return reduce(DataFrame.union, found)
 
 
-def _scan(texts: DataFrame, items: list[tuple[int, str]], error_rate: float) -> DataFrame:
+def _scan(texts: DataFrame, items: list[tuple[int, str]], error_rate: float, min_chars: int) -> DataFrame:
     wanted = texts.sparkSession.sparkContext.broadcast(items)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        searcher = Searcher(wanted.value, error_rate) if wanted.value else None
+        searcher = Searcher(wanted.value, error_rate, min_chars) if wanted.value else None
         for batch in batches:
             rows = [
                 (doc_id, item_id, distance, *original_span(text, start, end))

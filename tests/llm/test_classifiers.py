@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm.quality import co_train, fit_quality, judge_quality, score_quality
+from riskframe.llm.quality import co_train, featured, fit_quality, judge_quality, score_quality
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity, toxicity
 
 
@@ -86,8 +86,9 @@ def test_thinning_a_class_leaves_scores_alike(spark):
     few = docs.where("quality = 0").count()
     means = []
     for per_class in (4000, few):
-        model = fit_quality(docs, docs.select("doc_id", "quality"), ["lang"], per_class=per_class)
-        means.append(np.array([r.score for r in score_quality(docs, model).orderBy("doc_id").collect()]))
+        features = featured(docs, ["lang"])
+        model = fit_quality(features, docs.select("doc_id", "quality"), ["lang"], per_class=per_class)
+        means.append(np.array([r.score for r in score_quality(features, model).orderBy("doc_id").collect()]))
     assert np.abs(means[0] - means[1]).mean() < 0.05
     # No word tells toxic texts apart, so each scores their share, however many clean ones were drawn.
     assert fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), per_class=1300)[""] == pytest.approx(np.log(0.3 / 0.7), abs=0.15)
@@ -99,9 +100,19 @@ def test_views_teach_each_other():
     truth = rng.integers(0, 2, 2000)
     clear = (6 * truth - 3 + 0.6 * rng.normal(size=2000))[:, None]
     faint = truth[:, None] * 0.5 + rng.normal(size=(2000, 6))
-    label = np.where(np.arange(2000) < 60, truth, -1)
-    held = np.arange(2000) % 3 == 0
-    alone = co_train(clear, faint, label, held, rounds=0)[0][1]
-    taught = co_train(clear, faint, label, held, rounds=8)[0][1]
+    known, sides = np.arange(2000) < 60, (clear, faint)
+    asked = []
+
+    def confident(teacher, view, step):
+        score = sides[teacher][~known] @ view[:-1] + view[-1]
+        order = np.argsort(score)
+        ends = np.r_[rng.choice(order[:400], 50), rng.choice(order[-400:], 50)]  # a fresh draw, as from a large table
+        asked.append((teacher, step))
+        return sides[1 - teacher][~known][ends], 1 / (1 + np.exp(-score[ends]))
+
+    held = np.arange(60) % 3 == 0
+    fit = lambda rounds: co_train(clear[known], faint[known], truth[known], held, np.ones(60), confident, rounds)[0][1]
+    alone, taught = fit(0), fit(8)
+    assert sorted(asked) == [(teacher, step) for teacher in (0, 1) for step in range(8)]
     right = lambda beta: np.mean((faint @ beta[:-1] + beta[-1] > 0) == truth)
     assert right(taught) > right(alone) + 0.02

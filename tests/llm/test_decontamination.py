@@ -51,11 +51,14 @@ def test_leaks_equal_brute_force(spark, monkeypatch, block_chars):
         leak = leak.upper().replace(" ", ",\n  ") if i % 5 == 0 else leak
         texts[i] = f"{prose(rng.randint(0, 80))} {leak} {prose(rng.randint(0, 80))}"
     texts[60] = " ".join(t for _, t in items[:4]) + " " + items[0][1]
+    texts |= {61: "Short, one", 62: "a short one ends", 63: "short ones", 64: "ashort one", 65: "short on e", 66: "shorts one, then a short one"}
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in texts.items()], "doc_id bigint, text string, item_id int, start string")
     want = {}
     for i, text in texts.items():
         for n, item in items:
             pattern = normalised(item)
+            if 0 < len(pattern) < 25 and f" {pattern} " in f" {normalised(text)} ":
+                want[i, n] = 0
             if len(pattern) >= 25 and (d := slow_distance(pattern, normalised(text))[0]) <= int(0.05 * len(pattern)):
                 want[i, n] = d
     rows = find_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
@@ -63,5 +66,6 @@ def test_leaks_equal_brute_force(spark, monkeypatch, block_chars):
     for r in rows:
         pattern, span = normalised(dict(items)[r.item_id]), normalised(texts[r.doc_id][r.start:r.end])
         assert slow_distance(pattern, span)[0] == r.distance and abs(len(span) - len(pattern)) <= 12
+    assert {i for i, n in want if n == 90} == {61, 62, 66}
     assert find_leaks(docs.limit(0), spark.createDataFrame(items, "item_id bigint, text string")).count() == 0
     assert find_leaks(docs, spark.createDataFrame([], "item_id bigint, text string")).count() == 0
