@@ -80,8 +80,8 @@ class HistoryLoad:
     path: str
 
 
-def clean_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw history into usable rows (deduplicated) and quarantined rows with a reason."""
+def checked_history(raw: DataFrame) -> DataFrame:
+    """Raw history with its normalised code and, for rows that cannot be used, the reason."""
     status = normalised_status(F.col("STATUS"))
     reason = (
         F.when(F.col("STATUS").isNull() | F.col("ID").isNull() | F.col("MONTHS_BALANCE").isNull(), F.lit("null"))
@@ -89,15 +89,19 @@ def clean_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when((F.col("MONTHS_BALANCE") < OLDEST_MONTH) | (F.col("MONTHS_BALANCE") > 0), F.lit("month out of range"))
     )
     # Spark resolves names ignoring case, so the normalised code needs its own name until the end.
-    tagged = raw.select("ID", "MONTHS_BALANCE", "STATUS", status.alias("_code"), reason.alias("reason"))
-    usable = (
-        tagged.where(F.col("reason").isNull())
-        .select("ID", "MONTHS_BALANCE", "_code")
-        .distinct()
-        .select("ID", "MONTHS_BALANCE", F.col("_code").alias("status"), flag_overdue(F.col("_code")).alias("overdue"))
-    )
-    quarantine = tagged.where(F.col("reason").isNotNull()).select("ID", "MONTHS_BALANCE", "STATUS", "reason")
-    return usable, quarantine
+    return raw.select("ID", "MONTHS_BALANCE", "STATUS", status.alias("_code"), reason.alias("reason"))
+
+
+def usable_history(raw: DataFrame) -> DataFrame:
+    """Usable rows of the raw history, repeats included: ID, MONTHS_BALANCE, status, overdue."""
+    usable = checked_history(raw).where(F.col("reason").isNull())
+    return usable.select("ID", "MONTHS_BALANCE", F.col("_code").alias("status"), flag_overdue(F.col("_code")).alias("overdue"))
+
+
+def clean_history(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw history into usable rows (deduplicated) and quarantined rows with a reason."""
+    quarantine = checked_history(raw).where(F.col("reason").isNotNull()).select("ID", "MONTHS_BALANCE", "STATUS", "reason")
+    return usable_history(raw).distinct(), quarantine
 
 
 def load_credit_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> HistoryLoad:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from riskframe.plans import credit, survival
+from riskframe.plans import book, comparisons, credit, survival
 
 from conftest import duck, normalise
 
@@ -25,6 +25,9 @@ CASES = [
     ("concordance", survival.concordance_job, survival.CONCORDANCE_SQL),
     ("score_submissions", survival.score_submissions_job, survival.SCORE_SUBMISSIONS_SQL),
     ("level_guard", survival.level_guard_job, survival.LEVEL_GUARD_SQL),
+    ("status_migration", book.status_migration_job, book.STATUS_MIGRATION_SQL),
+    ("credit_vintage", book.credit_vintage_job, book.CREDIT_VINTAGE_SQL),
+    ("level_logrank", comparisons.level_logrank_job, comparisons.LEVEL_LOGRANK_SQL),
 ]
 
 
