@@ -160,6 +160,20 @@ def test_blocks_stay_small_however_many(design, spark, monkeypatch):
     assert sum(sizes) == df.count() and len(sizes) > 2 * spark.sparkContext.defaultParallelism
 
 
+def test_blocks_carry_only_the_fits_that_share_their_rows(design, monkeypatch):
+    """Two datasets with two folds each: no row is held for fits of the other dataset, and fits equal those of small data."""
+    df, *_ = design
+    name = F.when(F.col("x3") > 0, "a").otherwise("b")
+    rows = df.withColumn("cell", F.when(F.col("x2") > 0.5, F.array(F.concat(name, F.lit("1")))).otherwise(F.array(F.concat(name, F.lit("1")), F.concat(name, F.lit("2")))))
+    apart = fit_boosting(rows, ["x1", "x2"], BoostSpec(mstop=4)).cells
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 800)
+    widths = blocks.fit_on_blocks(rows, ["x1", "x2"], "cell", "time", "status", lambda data: [n for _, n in data.each(lambda _, b: b.member.shape[1])])
+    assert len(widths) > 2 and set(widths) == {2}
+    together = fit_boosting(rows, ["x1", "x2"], BoostSpec(mstop=4)).cells
+    assert sorted(together) == sorted(apart) == ["a1", "a2", "b1", "b2"]
+    assert all(np.allclose(together[c].beta, apart[c].beta, atol=1e-9) for c in apart)
+
+
 def test_held_out_values_do_not_reach_a_fit(design):
     """Gaps are filled from a cell's own rows: changing the others changes nothing."""
     df, *_ = design
