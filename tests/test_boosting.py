@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -160,6 +161,13 @@ def test_blocks_stay_small_however_many(design, spark, monkeypatch):
     assert sum(sizes) == df.count() and len(sizes) > 2 * spark.sparkContext.defaultParallelism
 
 
+def test_a_fit_of_a_million_rows_takes_its_steps_beside_them(spark):
+    rows = spark.range(0, 1_300_000, 1, 8).select(F.lit("only").alias("cell"), (F.col("id") % 997 + 1.0).alias("time"), F.lit(1).alias("status"),
+                                                  *[F.sin(F.col("id") * k).alias(f"x{k}") for k in (1, 2, 3)])
+    (found,) = blocks.fit_on_blocks(rows, ["x1", "x2", "x3"], "cell", "time", "status", lambda data: ({data.cells[0]: (os.getpid(), data.size[0])},))
+    assert found["only"][0] != os.getpid() and found["only"][1] == 1_300_000
+
+
 def test_blocks_carry_only_the_fits_that_share_their_rows(design, monkeypatch):
     """Two datasets with two folds each: no row is held for fits of the other dataset, and fits equal those of small data."""
     df, *_ = design
